@@ -30,17 +30,17 @@ def snake_key(c: Column) -> Column:
 
 def light_key(c: Column) -> Column:
     """Light key: lower-case and replace each space with ``_``; nothing else."""
-    return F.translate(F.lower(c), " ", "_")
+    return F.replace(F.lower(c), F.lit(" "), F.lit("_"))
 
 
 def display_label(c: Column) -> Column:
     """Label rebuilt from a key: ``coffee_tea_maker`` -> ``Coffee Tea Maker``."""
-    return F.initcap(F.translate(c, "_", " "))
+    return F.initcap(F.replace(c, F.lit("_"), F.lit(" ")))
 
 
 def theme_label(c: Column) -> Column:
     """Theme label: delete underscores, then title-case (``HOT_TUB`` -> ``Hottub``)."""
-    return F.initcap(F.translate(c, "_", ""))
+    return F.initcap(F.replace(c, F.lit("_"), F.lit("")))
 
 
 def themes_text(themes: Column) -> Column:
@@ -49,7 +49,12 @@ def themes_text(themes: Column) -> Column:
 
 
 def snake_keys(arr: Column) -> Column:
-    return F.transform(arr, snake_key)
+    """``snake_key`` of every element.  The bracket-note pattern only runs on
+    elements that contain ``(``, which most do not."""
+    arr = F.transform(arr, lambda x: F.trim(x))
+    arr = F.transform(arr, lambda x: F.when(F.instr(x, "(") > 0,
+                                            F.regexp_replace(x, NOTE_PATTERN, "")).otherwise(x))
+    return F.transform(arr, lambda x: F.lower(F.regexp_replace(x, SEPARATOR_RUN_PATTERN, "_")))
 
 
 def light_keys(arr: Column) -> Column:

@@ -12,8 +12,9 @@ repeated, possibly empty).  It is parsed on the executors into
 Two lookup strategies share one interface:
 
 * For a mapping below ``MAP_LOOKUP_MAX_ENTRIES`` keys the last-wins table is
-  turned into a literal map and every key array is categorised in place with
-  ``transform`` -- no shuffle, no explode, order kept for free.
+  inlined as hash-bucketed literal maps (``LiteralLookup``) and every key array
+  is categorised in place with ``transform`` -- no shuffle, no explode, order
+  kept for free.
 * Beyond that size the keys are exploded with their positions, joined to the
   mapping (sort-merge, AQE-managed) and regrouped per row by a row id.
 """
@@ -61,22 +62,55 @@ def mapping_last(mapping: DataFrame) -> DataFrame:
             .where(F.col("category").isNotNull()))
 
 
+class LiteralLookup:
+    """A small lookup table inlined into the plan as literal maps.
+
+    The entries are spread over hash buckets (``xxhash64(key) mod buckets``),
+    one literal map per bucket, so a probe hashes the key and scans only the
+    few entries of its bucket instead of every key of one large map literal.
+    Nothing is shuffled or joined: every row is looked up in place.
+    """
+
+    def __init__(self, keys: list, values: list, buckets: list[int], n_buckets: int,
+                 value_type: str):
+        self.n_buckets = n_buckets
+        grouped: list[tuple[list, list]] = [([], []) for _ in range(n_buckets)]
+        for k, v, b in zip(keys, values, buckets):
+            grouped[b][0].append(k)
+            grouped[b][1].append(v)
+        empty_keys = F.array().cast("array<string>")
+        empty_values = F.array().cast(f"array<{value_type}>")
+        self.maps = F.array(*[
+            F.map_from_arrays(F.lit(ks) if ks else empty_keys, F.lit(vs) if vs else empty_values)
+            for ks, vs in grouped])
+
+    def get(self, key: Column) -> Column:
+        """The value for ``key``, NULL when absent."""
+        bucket = (F.pmod(F.xxhash64(key), F.lit(self.n_buckets)) + 1).cast("int")
+        return F.try_element_at(F.try_element_at(self.maps, bucket), key)
+
+
+# Target number of entries per lookup bucket.
+ENTRIES_PER_BUCKET = 4
+
+
 def literal_lookup(table: DataFrame, key: str, value: str,
-                   max_entries: int = MAP_LOOKUP_MAX_ENTRIES) -> Column | None:
-    """A literal ``map<key, value>`` of a small lookup table, or None when it is larger
-    than ``max_entries`` (the caller then joins instead).
+                   max_entries: int = MAP_LOOKUP_MAX_ENTRIES) -> LiteralLookup | None:
+    """Inline a small lookup table, or None when it has more than ``max_entries``
+    rows (the caller then joins instead).
 
     Only a size-checked table is materialised, exactly what a broadcast join
-    would ship to every executor.
+    would ship to every executor.  Bucket numbers are computed by Spark with the
+    same hash the probes use.
     """
-    rows = table.select(key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
+    n = table.limit(max_entries + 1).count()
+    if n > max_entries:
         return None
-    keys = [r[0] for r in rows]
-    values = [r[1] for r in rows]
-    if not keys:
-        return F.create_map().cast(f"map<string,{table.schema[value].dataType.simpleString()}>")
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
+    n_buckets = max(1, -(-n // ENTRIES_PER_BUCKET))
+    rows = table.select(key, value, F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("b")).collect()
+    value_type = table.schema[value].dataType.simpleString()
+    return LiteralLookup([r[0] for r in rows], [r[1] for r in rows], [int(r[2]) for r in rows],
+                         n_buckets, value_type)
 
 
 def categorize_keys(df: DataFrame, keys_col: str, out_col: str, last: DataFrame,
@@ -90,9 +124,10 @@ def categorize_keys(df: DataFrame, keys_col: str, out_col: str, last: DataFrame,
     return categorize_by_join(df, keys_col, out_col, last, default)
 
 
-def categorize_with_map(keys: Column, lookup: Column, default: str | None = "Other") -> Column:
+def categorize_with_map(keys: Column, lookup: LiteralLookup,
+                        default: str | None = "Other") -> Column:
     def one(k: Column) -> Column:
-        hit = F.try_element_at(lookup, k)
+        hit = lookup.get(k)
         return hit if default is None else F.coalesce(hit, F.lit(default))
 
     mapped = F.transform(keys, one)

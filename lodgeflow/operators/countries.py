@@ -39,4 +39,4 @@ def lookup_country_code(country: Column, codes: DataFrame) -> Column:
     lookup = literal_lookup(codes, "country", "country_code")
     if lookup is None:
         raise ValueError("country lookup too large to inline; use join_country_code")
-    return F.try_element_at(lookup, country)
+    return lookup.get(country)

@@ -54,16 +54,16 @@ LEFT JOIN country_codes_legacy c ON c.country = k.country
 def property_amenity_rows(feed: DataFrame, mapping: DataFrame, country_codes: DataFrame,
                           keep: list[str] | None = None) -> DataFrame:
     """The categorised rows; ``keep`` names extra feed columns to carry along."""
-    s = nested.combined_text(feed)
-    keys = text.snake_keys(nested.tokens(s))
     rows = feed.select(
         F.col("propertyId.expedia").alias("property_id"),
         text.themes_text(F.col("popularAmenities")).alias("themes"),
-        keys.alias("_keys"),
-        nested.count_comma_space(s).alias("amenities_count"),
+        nested.combined_text(feed).alias("_text"),
         "country",
         *(keep or []),
     )
+    s = F.col("_text")
+    rows = rows.select("*", text.snake_keys(nested.tokens(s)).alias("_keys"),
+                       nested.count_comma_space(s).alias("amenities_count")).drop("_text")
     rows = categorize_keys(rows, "_keys", "categories", mapping_last(mapping))
     rows = rows.withColumn("amenities", text.display_labels(F.col("_keys")))
     rows = join_country_code(rows, country_codes)
