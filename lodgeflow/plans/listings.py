@@ -298,7 +298,11 @@ def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival date: lines, lines more than 30 days late, and the largest delay."""
-    objs = listing_objects(DataFolder(spark, data_dir).listings())
+    return late_arrivals_of(DataFolder(spark, data_dir).listings())
+
+
+def late_arrivals_of(lines: DataFrame) -> DataFrame:
+    objs = listing_objects(lines)
     t = objs.select("received_at",
                     day_first_timestamp(F.col("rec")["lastUpdated"]).alias("updated_at"))
     t = t.where(F.col("updated_at").isNotNull())
