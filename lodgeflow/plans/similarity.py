@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions import nested, text
 from lodgeflow.functions.ids import property_key, trim_ws
-from lodgeflow.operators.countries import broadcast_if_small, join_country_code
+from lodgeflow.operators.countries import join_country_code
 from lodgeflow.operators.ordering import latest_per_key
 from lodgeflow.operators.sets import (jaccard, minhash_bands, ordered_pairs,
                                       property_key_sets, row_keys)
@@ -33,11 +33,10 @@ from lodgeflow.sources.feeds import DataFolder
 def amenity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key pairs held together by properties, single counts and Jaccard similarity."""
     sets = property_key_sets(DataFolder(spark, data_dir).amenities())
-    pairs = (sets.select(F.inline(ordered_pairs(F.col("keys"))))
+    pairs = (ordered_pairs(sets, "keys")
              .groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("together")))
     singles = (sets.select(F.explode("keys").alias("key"))
                .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
-    singles = broadcast_if_small(singles)
     a = singles.select(F.col("key").alias("key_a"), F.col("n").alias("count_a"))
     b = singles.select(F.col("key").alias("key_b"), F.col("n").alias("count_b"))
     out = pairs.join(a, "key_a").join(b, "key_b")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import themes_text
-from lodgeflow.operators.countries import broadcast_if_small
 from lodgeflow.plans.property_amenities import (PROPERTY_COLUMNS, PROPERTY_TABLE_DDL,
                                                 property_amenity_rows)
 from lodgeflow.session import fresh_dir
@@ -148,7 +147,7 @@ def load_new_files(spark: SparkSession, table: str, feed: DataFrame, mapping: Da
     leaves no file half-loaded (Spark's commit protocol publishes a job's
     files only at job commit) and a re-run skips files already present.
     """
-    done = broadcast_if_small(read_table(spark, table).select("source_file").distinct())
+    done = read_table(spark, table).select("source_file").distinct()
     todo = feed.join(done, "source_file", "left_anti")
     rows = property_amenity_rows(todo, mapping, country_codes, keep=["source_file"])
     append_table(spark, rows, table, ["country_code"])
