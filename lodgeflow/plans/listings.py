@@ -418,3 +418,66 @@ def listing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                 for c in kind_cols])
     present = sum((F.col(c) for c in kind_cols), F.lit(0))
     return out.withColumn("missing", (F.lit(lines) - present).cast("bigint"))
+
+
+# Reference SQL (DuckDB) restating the listing parsing rules: a line counts when
+# it is one JSON object; fields are read as text.
+_LISTING_OBJECTS_CTE = """objs AS (
+  SELECT source_file, line_no, received_at, line,
+         json_extract_string(line, '$.propertyId.expedia') AS raw_id,
+         json_extract_string(line, '$.lastUpdated') AS last_updated,
+         json_extract_string(line, '$.starRating') AS stars_text,
+         json_extract_string(line, '$.referencePrice.currency') AS currency_text,
+         json_extract_string(line, '$.referencePrice.value') AS price_text,
+         json_extract_string(line, '$.chainAndBrand.chainName') AS chain_name,
+         json_extract_string(line, '$.chainAndBrand.brandName') AS brand_name,
+         json_extract_string(line, '$.country') AS country
+  FROM listing_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT')"""
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _plain_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST({x} AS DOUBLE) END")
+
+
+PRICE_BY_STAR_RATING_SQL = f"""
+WITH {_LISTING_OBJECTS_CTE},
+obs AS (
+  SELECT CASE WHEN regexp_full_match(upper({_trim_sql('currency_text')}), '[A-Za-z]{{3}}')
+              THEN upper({_trim_sql('currency_text')}) END AS currency,
+         {_plain_sql(_trim_sql('stars_text'))} AS stars,
+         {_plain_sql('price_text')} AS price,
+         {_trim_sql('raw_id')} AS pid
+  FROM objs)
+SELECT currency, stars, count(*) AS listings, count(DISTINCT pid) AS properties,
+       avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
+FROM obs WHERE currency IS NOT NULL AND stars IS NOT NULL AND price IS NOT NULL
+GROUP BY currency, stars
+"""
+
+CHAIN_BRAND_SUMMARY_SQL = f"""
+WITH {_LISTING_OBJECTS_CTE}
+SELECT chain_name, count(*) AS lines, count(DISTINCT {_trim_sql('raw_id')}) AS properties,
+       coalesce(list_sort(list(DISTINCT brand_name) FILTER (WHERE brand_name IS NOT NULL)), [])
+         AS brands,
+       count(DISTINCT country) AS countries
+FROM objs WHERE chain_name IS NOT NULL GROUP BY chain_name
+"""
+
+LISTING_LATE_ARRIVALS_SQL = f"""
+WITH {_LISTING_OBJECTS_CTE},
+t AS (
+  SELECT received_at,
+         CASE WHEN regexp_full_match(last_updated, '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at
+  FROM objs)
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS lines,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(updated_at) > 2592000000000)
+         AS late_lines,
+       max((epoch_us(received_at) - epoch_us(updated_at)) / 3.6e9) AS max_delay_hours
+FROM t WHERE updated_at IS NOT NULL GROUP BY 1
+"""

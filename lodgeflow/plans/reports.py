@@ -166,8 +166,9 @@ def top_amenities_by_country(spark: SparkSession, data_dir: str, k: int = 10) ->
     rows = _keyed_feed(DataFolder(spark, data_dir))
     rows = rows.where(F.col("property_key").isNotNull() & F.col("country_code").isNotNull())
     counts = (rows.select("country_code", "property_key", F.explode("keys").alias("amenity_key"))
+              .distinct()
               .groupBy("country_code", "amenity_key")
-              .agg(F.count_distinct("property_key").alias("properties")))
+              .agg(F.count(F.lit(1)).alias("properties")))
     w = Window.partitionBy("country_code").orderBy(F.col("properties").desc(), "amenity_key")
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("country_code", "rank", "amenity_key", "properties"))
