@@ -481,3 +481,26 @@ SELECT CAST(received_at AS DATE) AS received_date, count(*) AS lines,
        max((epoch_us(received_at) - epoch_us(updated_at)) / 3.6e9) AS max_delay_hours
 FROM t WHERE updated_at IS NOT NULL GROUP BY 1
 """
+
+CHAIN_COUNTRY_ROLLUP_SQL = f"""
+WITH {_LISTING_OBJECTS_CTE},
+v AS (
+  SELECT CASE WHEN regexp_full_match({_trim_sql('raw_id')}, '[0-9]+')
+              THEN try_cast({_trim_sql('raw_id')} AS BIGINT) END AS pk,
+         CASE WHEN regexp_full_match(last_updated,
+                   '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at,
+         received_at, source_file, line_no, chain_name, country
+  FROM objs),
+cur AS (
+  SELECT pk, arg_max(struct_pack(chain_name := chain_name, country := country),
+                     struct_pack(u := updated_at, r := received_at, f := source_file,
+                                 n := line_no)) AS v
+  FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL GROUP BY pk),
+coded AS (SELECT cur.v.chain_name AS chain_name, c.country_code
+          FROM cur LEFT JOIN country_codes c ON c.country = cur.v.country)
+SELECT CASE WHEN grouping(chain_name, country_code) = 0 THEN 'chain_country'
+            WHEN grouping(chain_name, country_code) = 1 THEN 'chain' ELSE 'all' END AS level,
+       chain_name, country_code, count(*) AS properties
+FROM coded GROUP BY ROLLUP (chain_name, country_code)
+"""

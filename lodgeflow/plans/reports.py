@@ -363,3 +363,60 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (audit(amen, "amenities", amen_bad).unionByName(audit(lines, "listings", line_bad))
             .unionByName(audit(units, "offers", unit_bad)))
+
+
+CATEGORY_COVERAGE_BY_COUNTRY_SQL = f"""
+WITH {q.MAPPING_VALUES_CTE},
+{q.MAPPING_LAST_MAP_CTE},
+r AS (SELECT {q.property_key('propertyId.expedia')} AS pk, c.country_code,
+             list_distinct(list_filter(list_transform({q.ALL_ELEMENTS},
+                           lambda t: {q.snake('t')}), lambda x: x <> '')) AS ks
+      FROM lodging_amenities a JOIN country_codes c ON c.country = a.country),
+rc AS (SELECT pk, country_code, ks, {q.last_wins('ks')} AS cats
+       FROM r CROSS JOIN mapping_last ml WHERE pk IS NOT NULL),
+per_cat AS (SELECT country_code, unnest(cats) AS category, pk FROM rc),
+pc AS (SELECT country_code, category, count(DISTINCT pk) AS properties FROM per_cat GROUP BY ALL),
+cp AS (SELECT country_code, count(DISTINCT pk) AS country_properties FROM rc
+       WHERE len(ks) > 0 GROUP BY ALL)
+SELECT pc.country_code, category, properties, country_properties,
+       properties / country_properties AS share
+FROM pc JOIN cp USING (country_code)
+"""
+
+_RAW_IDS_CTE = """ids AS (
+  SELECT propertyId.expedia AS raw_id FROM lodging_amenities
+  UNION ALL
+  SELECT json_extract_string(line, '$.propertyId.expedia') FROM listing_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT')"""
+
+PROPERTY_ID_CLEANUP_SQL = f"""
+WITH {_RAW_IDS_CTE},
+c AS (SELECT raw_id, count(*) AS rows FROM ids GROUP BY raw_id),
+k AS (SELECT raw_id, rows, {q.property_key('raw_id')} AS property_key,
+             regexp_replace(raw_id, '^\\s+|\\s+$', '', 'g') AS t FROM c)
+SELECT raw_id, property_key,
+       CASE WHEN raw_id IS NULL THEN 'missing'
+            WHEN property_key IS NULL THEN 'invalid'
+            WHEN t <> raw_id THEN 'padded'
+            WHEN length(t) > 1 AND starts_with(t, '0') THEN 'leading_zero'
+            ELSE 'ok' END AS status,
+       rows
+FROM k
+"""
+
+COUNTRY_CODE_REPORT_SQL = """
+WITH v AS (
+  SELECT country, 1 AS a, 0 AS l FROM lodging_amenities
+  UNION ALL
+  SELECT json_extract_string(line, '$.country'), 0, 1 FROM listing_lines
+  WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+c AS (SELECT country, CAST(sum(a) AS BIGINT) AS amenity_rows, CAST(sum(l) AS BIGINT) AS listing_rows
+      FROM v GROUP BY country)
+SELECT c.country, amenity_rows, listing_rows, s.country_code AS standard_code,
+       g.country_code AS legacy_code, o.country_code AS loose_code
+FROM c LEFT JOIN country_codes s ON s.country = c.country
+LEFT JOIN country_codes_legacy g ON g.country = c.country
+LEFT JOIN country_codes o
+  ON lower(regexp_replace(o.country, '^\\s+|\\s+$', '', 'g'))
+   = lower(regexp_replace(c.country, '^\\s+|\\s+$', '', 'g'))
+"""
