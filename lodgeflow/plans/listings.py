@@ -504,3 +504,45 @@ SELECT CASE WHEN grouping(chain_name, country_code) = 0 THEN 'chain_country'
        chain_name, country_code, count(*) AS properties
 FROM coded GROUP BY ROLLUP (chain_name, country_code)
 """
+
+_VALID_CTE = f"""{_LISTING_OBJECTS_CTE},
+v AS (
+  SELECT *, CASE WHEN regexp_full_match({_trim_sql('raw_id')}, '[0-9]+')
+                 THEN try_cast({_trim_sql('raw_id')} AS BIGINT) END AS pk,
+         CASE WHEN regexp_full_match(last_updated,
+                   '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at,
+         {_plain_sql('price_text')} AS price
+  FROM objs)"""
+
+LISTING_QUARANTINE_SQL = f"""
+WITH {_VALID_CTE},
+checked AS (
+  SELECT l.source_file, l.line_no, l.received_at,
+         CASE WHEN v.line_no IS NULL THEN 'unparseable'
+              WHEN v.raw_id IS NULL THEN 'missing_id'
+              WHEN v.pk IS NULL THEN 'invalid_id'
+              WHEN v.updated_at IS NULL THEN 'bad_date'
+              WHEN v.price IS NULL THEN 'bad_price'
+              WHEN NOT coalesce(regexp_full_match(v.currency_text, '[A-Za-z]{{3}}'), false)
+                THEN 'bad_currency' END AS reason
+  FROM listing_lines l
+  LEFT JOIN (SELECT DISTINCT ON (source_file, line_no) * FROM v) v
+    ON v.source_file = l.source_file AND v.line_no = l.line_no)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+LISTING_LATEST_UPSERT_SQL = f"""
+WITH {_VALID_CTE},
+g AS (SELECT pk,
+             arg_max(struct_pack(updated_at := updated_at, received_at := received_at,
+                                 star_rating := stars_text, currency := currency_text,
+                                 price := price, chain_name := chain_name, country := country),
+                     struct_pack(u := updated_at, r := received_at, f := source_file,
+                                 n := line_no)) AS pick,
+             count(*) AS versions
+      FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL GROUP BY pk)
+SELECT pk AS property_key, pick.updated_at, pick.received_at, pick.star_rating, pick.currency,
+       pick.price, pick.chain_name, pick.country, versions
+FROM g
+"""

@@ -17,6 +17,7 @@ from lodgeflow.functions.ids import property_key, trim_ws
 from lodgeflow.operators.categories import categorize_keys, mapping_last
 from lodgeflow.operators.countries import broadcast_if_small, join_country_code
 from lodgeflow.operators.ordering import day_bucket, latest_per_key, with_previous
+from lodgeflow.plans import sql_parts
 from lodgeflow.plans.listings import latest_versions, listing_objects, valid_versions
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
@@ -32,10 +33,16 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("n_amenities", T.IntegerType()),
     T.StructField("versions", T.LongType()),
 ])
-_SNAPSHOT_ORDER = ["received_at", "source_file", "n_amenities"]
 _SNAPSHOT_VALUES = ["received_at", "source_file", "country", "n_amenities"]
 
 
+def _snapshot_order() -> list:
+    """Latest receipt, then greatest file, then most amenities; the country (NULL
+    as empty) only separates records that the feed should never tie."""
+    return [F.col("received_at"), F.col("source_file"), F.col("n_amenities"),
+            F.coalesce(F.col("country"), F.lit(""))]
+
+
 def _keyed_records(feed: DataFrame) -> DataFrame:
     return feed.select(property_key(F.col("propertyId.expedia")).alias("property_key"),
                        "received_at", "source_file", "country",
@@ -46,12 +53,11 @@ def merge_snapshot(spark: SparkSession, table: str, root: str, feed: DataFrame)
     """Merge feed records into the per-property snapshot; files already merged are skipped."""
     fresh = unseen_rows(spark, table, feed)
     keyed = _keyed_records(fresh).where(F.col("property_key").isNotNull())
-    incoming = latest_per_key(keyed, ["property_key"], [F.col(c) for c in _SNAPSHOT_ORDER],
+    incoming = latest_per_key(keyed, ["property_key"], _snapshot_order(),
                               _SNAPSHOT_VALUES, count_as="versions")
     both = current_state(spark, table, SNAPSHOT_SCHEMA).unionByName(incoming)
     merged = (both.groupBy("property_key")
-              .agg(F.max_by(F.struct(*_SNAPSHOT_VALUES),
-                            F.struct(*[F.col(c) for c in _SNAPSHOT_ORDER])).alias("v"),
+              .agg(F.max_by(F.struct(*_SNAPSHOT_VALUES), F.struct(*_snapshot_order())).alias("v"),
                    F.sum("versions").alias("versions"))
               .select("property_key", "v.*", "versions"))
     files = loaded_files(spark, table).unionByName(fresh.select("source_file"))
@@ -179,3 +185,30 @@ def chain_amenity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count_distinct("property_key").alias("chain_properties")))
     return (per_cat.join(per_chain, "chain_name")
             .withColumn("share", F.col("properties") / F.col("chain_properties")))
+
+
+AMENITY_FEED_QUARANTINE_SQL = """
+WITH c AS (
+  SELECT propertyId.expedia AS raw_id, a.country, source_file, received_at,
+         CASE WHEN propertyId IS NULL OR propertyId.expedia IS NULL THEN 'missing_id'
+              WHEN NOT regexp_full_match(regexp_replace(propertyId.expedia, '^\\s+|\\s+$', '', 'g'),
+                                         '[0-9]+') THEN 'invalid_id'
+              WHEN a.country IS NULL THEN 'missing_country'
+              WHEN k.country IS NULL THEN 'unknown_country' END AS reason
+  FROM lodging_amenities a LEFT JOIN country_codes k ON k.country = a.country)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+PROPERTY_AMENITIES_LATEST_SQL = f"""
+WITH r AS (SELECT {sql_parts.property_key('propertyId.expedia')} AS pk, received_at, source_file,
+                  country, CAST(len({sql_parts.ALL_ELEMENTS}) AS INTEGER) AS n
+           FROM lodging_amenities)
+SELECT pk AS property_key, pick.received_at, pick.source_file, pick.country,
+       pick.n AS n_amenities, versions
+FROM (SELECT pk, arg_max(struct_pack(received_at := received_at, source_file := source_file,
+                                     country := country, n := n),
+                         struct_pack(r := received_at, f := source_file, n := n,
+                                     c := coalesce(country, ''))) AS pick,
+             count(*) AS versions
+      FROM r WHERE pk IS NOT NULL GROUP BY pk)
+"""

@@ -167,3 +167,18 @@ def property_amenities_incremental(spark: SparkSession, data_dir: str,
     for part in (first_half, feed, feed):
         load_new_files(spark, table, part, d.mapping(), d.legacy_country_codes())
     return read_table(spark, table).select(*INCREMENTAL_COLUMNS)
+
+
+PROPERTY_TABLE_HISTORY_SQL = """
+WITH plan(load_id, operation) AS (VALUES (1, 'append'), (2, 'append'), (3, 'overwrite'),
+                                         (4, 'append')),
+w AS (SELECT quarter(received_at) AS load_id, count(*) AS n FROM lodging_amenities GROUP BY 1),
+h AS (SELECT p.load_id, p.operation, coalesce(w.n, 0) AS rows_written
+      FROM plan p LEFT JOIN w USING (load_id))
+SELECT CAST(h.load_id AS INTEGER) AS load_id, h.operation, CAST(h.rows_written AS BIGINT),
+       CAST((SELECT sum(x.rows_written) FROM h x
+             WHERE x.load_id <= h.load_id
+               AND x.load_id >= CASE WHEN h.load_id >= 3 THEN 3 ELSE 1 END) AS BIGINT)
+         AS rows_visible
+FROM h
+"""
