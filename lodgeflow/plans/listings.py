@@ -546,3 +546,36 @@ SELECT pk AS property_key, pick.updated_at, pick.received_at, pick.star_rating,
        pick.price, pick.chain_name, pick.country, versions
 FROM g
 """
+
+_ONE_PER_START_CTE = """one AS (
+  SELECT pk, updated_at,
+         arg_max(struct_pack(price := price, stars := stars_text, currency := currency_text),
+                 struct_pack(r := received_at, f := source_file, n := line_no)) AS pick
+  FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL GROUP BY pk, updated_at)"""
+
+LISTING_HISTORY_SCD2_SQL = f"""
+WITH {_VALID_CTE}, {_ONE_PER_START_CTE}
+SELECT pk AS property_key, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY pk ORDER BY updated_at) AS valid_to,
+       lead(updated_at) OVER (PARTITION BY pk ORDER BY updated_at) IS NULL AS is_current,
+       pick.price AS price, pick.stars AS star_rating, pick.currency AS currency
+FROM one
+"""
+
+LISTING_PRICE_CHANGES_SQL = f"""
+WITH {_VALID_CTE},
+one AS (
+  SELECT pk, updated_at,
+         arg_max(struct_pack(price := price,
+                             currency := upper({_trim_sql('currency_text')})),
+                 struct_pack(r := received_at, f := source_file, n := line_no)) AS pick
+  FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL AND price IS NOT NULL
+  GROUP BY pk, updated_at),
+w AS (SELECT pk, updated_at, pick.price AS price, pick.currency AS currency,
+             lag(pick.price) OVER (PARTITION BY pk ORDER BY updated_at) AS previous_price,
+             lag(pick.currency) OVER (PARTITION BY pk ORDER BY updated_at) AS previous_currency
+      FROM one)
+SELECT pk AS property_key, updated_at, previous_price, price, previous_currency, currency,
+       CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change_ratio
+FROM w WHERE previous_price IS NOT NULL AND previous_price <> price
+"""

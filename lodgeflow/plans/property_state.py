@@ -212,3 +212,44 @@ FROM (SELECT pk, arg_max(struct_pack(received_at := received_at, source_file :=
              count(*) AS versions
       FROM r WHERE pk IS NOT NULL GROUP BY pk)
 """
+
+PROPERTY_CHANGE_LOG_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT {sql_parts.property_key('propertyId.expedia')} AS pk, received_at, source_file,
+         list_sort(list_distinct(list_filter(list_transform({sql_parts.ALL_ELEMENTS},
+                   lambda t: {sql_parts.snake('t')}), lambda x: x <> ''))) AS ks
+  FROM lodging_amenities),
+w AS (SELECT pk, received_at, source_file, ks,
+             lag(ks) OVER (PARTITION BY pk ORDER BY received_at, source_file,
+                           array_to_string(ks, ',')) AS prev
+      FROM r WHERE pk IS NOT NULL)
+SELECT pk AS property_key, received_at, source_file,
+       list_sort(list_filter(ks, lambda x: NOT list_contains(prev, x))) AS added,
+       list_sort(list_filter(prev, lambda x: NOT list_contains(ks, x))) AS removed
+FROM w WHERE prev IS NOT NULL AND prev <> ks
+"""
+
+CHAIN_AMENITY_PROFILE_SQL = f"""
+WITH {sql_parts.MAPPING_VALUES_CTE},
+{sql_parts.MAPPING_LAST_MAP_CTE},
+chains AS (
+  SELECT pk, arg_min(chain_name, struct_pack(n := -n, c := chain_name)) AS chain_name
+  FROM (SELECT {sql_parts.property_key("json_extract_string(line, '$.propertyId.expedia')")} AS pk,
+               json_extract_string(line, '$.chainAndBrand.chainName') AS chain_name,
+               count(*) AS n
+        FROM listing_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+        GROUP BY ALL) c
+  WHERE pk IS NOT NULL AND chain_name IS NOT NULL GROUP BY pk),
+rows AS (
+  SELECT {sql_parts.property_key('propertyId.expedia')} AS pk,
+         list_transform({sql_parts.ALL_ELEMENTS}, lambda t: {sql_parts.snake('t')}) AS ks
+  FROM lodging_amenities),
+cats AS (SELECT pk, {sql_parts.last_wins('ks')} AS cs FROM rows CROSS JOIN mapping_last ml
+         WHERE pk IS NOT NULL),
+props AS (SELECT c.chain_name, cats.pk, cats.cs FROM cats JOIN chains c USING (pk)),
+pc AS (SELECT chain_name, unnest(cs) AS category, pk FROM props),
+per_cat AS (SELECT chain_name, category, count(DISTINCT pk) AS properties FROM pc GROUP BY ALL),
+per_chain AS (SELECT chain_name, count(DISTINCT pk) AS chain_properties FROM props GROUP BY ALL)
+SELECT chain_name, category, properties, chain_properties, properties / chain_properties AS share
+FROM per_cat JOIN per_chain USING (chain_name)
+"""
