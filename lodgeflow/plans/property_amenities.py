@@ -30,8 +30,12 @@ PROPERTY_COLUMNS = ["property_id", "themes", "amenities", "amenities_count", "ca
 
 _KEYS = f"list_transform({sql_parts.TOKENS}, lambda t: {sql_parts.snake('t')})"
 
-# Reference SQL (DuckDB) for the categorised property rows.
-CATEGORISED_PROPERTY_ROWS_SQL = f"""
+def categorised_rows_sql(extra: tuple[str, ...] = (), where: str = "TRUE") -> str:
+    """Reference SQL (DuckDB) for the categorised property rows; ``extra`` are
+    feed expressions (with aliases) carried through, ``where`` filters the feed."""
+    carried = "".join(f", {e}" for e in extra)
+    out = "".join(f", k.{e.split(' AS ')[-1].strip()}" for e in extra)
+    return f"""
 WITH {sql_parts.MAPPING_VALUES_CTE},
 {sql_parts.MAPPING_LAST_MAP_CTE},
 keyed AS (
@@ -39,18 +43,21 @@ keyed AS (
          {sql_parts.initcap("coalesce(array_to_string(popularAmenities, ', '), '')")} AS themes,
          {_KEYS} AS keys,
          CAST(len(string_split({sql_parts.COMBINED_TEXT}, ', ')) AS INTEGER) AS amenities_count,
-         country
-  FROM lodging_amenities)
+         country{carried}
+  FROM lodging_amenities WHERE {where})
 SELECT k.property_id, k.themes,
        list_transform(k.keys, lambda x: {sql_parts.initcap("replace(x, '_', ' ')")}) AS amenities,
        k.amenities_count,
        {sql_parts.last_wins("k.keys")} AS categories,
-       c.country_code
+       c.country_code{out}
 FROM keyed k CROSS JOIN mapping_last ml
 LEFT JOIN country_codes_legacy c ON c.country = k.country
 """
 
 
+CATEGORISED_PROPERTY_ROWS_SQL = categorised_rows_sql()
+
+
 def property_amenity_rows(feed: DataFrame, mapping: DataFrame, country_codes: DataFrame,
                           keep: list[str] | None = None) -> DataFrame:
     """The categorised rows; ``keep`` names extra feed columns to carry along."""

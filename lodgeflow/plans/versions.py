@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import themes_text
+from lodgeflow.plans import sql_parts
 from lodgeflow.plans.property_amenities import (PROPERTY_COLUMNS, PROPERTY_TABLE_DDL,
-                                                property_amenity_rows)
+                                                categorised_rows_sql, property_amenity_rows)
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources import files
 from lodgeflow.sources.feeds import DataFolder
@@ -182,3 +183,22 @@ SELECT CAST(h.load_id AS INTEGER) AS load_id, h.operation, CAST(h.rows_written A
          AS rows_visible
 FROM h
 """
+
+# Rows visible after the default as-of load: load 3 overwrote, so only load 3.
+PROPERTY_TABLE_AS_OF_SQL = (
+    "SELECT load_id, property_id, themes, amenities, amenities_count, categories, "
+    "country_code FROM (" + categorised_rows_sql(
+        ("CAST(quarter(received_at) AS INTEGER) AS load_id",),
+        f"quarter(received_at) = {DEFAULT_AS_OF}") + ")")
+
+PROPERTY_AMENITIES_INCREMENTAL_SQL = (
+    "SELECT property_id, source_file, themes, amenities, amenities_count, categories, "
+    "country_code FROM (" + categorised_rows_sql(("source_file AS source_file",)) + ")")
+
+AMENITY_FEED_STAGING_SQL = f"""
+SELECT propertyId.expedia AS property_id, country, received_at, source_file,
+       CASE WHEN received_at >= TIMESTAMP '2024-07-01 00:00:00'
+            THEN {sql_parts.initcap("coalesce(array_to_string(popularAmenities, ', '), '')")}
+       END AS themes_text
+FROM lodging_amenities
+"""
