@@ -579,3 +579,49 @@ SELECT pk AS property_key, updated_at, previous_price, price, previous_currency,
        CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change_ratio
 FROM w WHERE previous_price IS NOT NULL AND previous_price <> price
 """
+
+
+# The missing-value sentinel as a SQL string literal.
+_MISSING_SQL = "'" + MISSING.replace("'", "''") + "'"
+
+
+def _int_text_sql(x: str) -> str:
+    """Spark's string-to-int rule: optional sign and digits, outer white space allowed."""
+    return (f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?[0-9]+\\s*') "
+            f"THEN CAST(TRY_CAST(trim({x}) AS INTEGER) AS VARCHAR) END")
+
+
+LISTING_CLEAN_ROWS_SQL = f"""
+WITH o AS (
+  SELECT json_extract_string(line, '$.propertyId.expedia') AS raw_id,
+         json_extract_string(line, '$.lastUpdated') AS last_updated,
+         json_extract_string(line, '$.starRating') AS stars,
+         json_extract_string(line, '$.referencePrice.currency') AS currency,
+         json_extract_string(line, '$.referencePrice.value') AS price,
+         json_extract_string(line, '$.chainAndBrand.brandId') AS brand_id,
+         json_extract_string(line, '$.chainAndBrand.chainId') AS chain_id,
+         json_extract_string(line, '$.chainAndBrand.brandName') AS brand_name,
+         json_extract_string(line, '$.chainAndBrand.chainName') AS chain_name,
+         json_extract_string(line, '$.country') AS country
+  FROM listing_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT')
+SELECT CASE WHEN regexp_full_match(raw_id, '\\s*[+-]?[0-9]+\\s*')
+            THEN TRY_CAST(trim(raw_id) AS INTEGER) END AS listing_source_site,
+       CASE WHEN last_updated IS NULL THEN {_MISSING_SQL}
+            WHEN regexp_full_match(last_updated,
+                 '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+            THEN strftime(try_strptime(last_updated, '%d-%m-%Y %H:%M:%S'), '%Y-%m-%d %H:%M:%S')
+       END AS property_modified_date,
+       coalesce(stars, {_MISSING_SQL}) AS star_rating,
+       coalesce(currency, {_MISSING_SQL}) AS currency,
+       CASE WHEN price IS NULL THEN {_MISSING_SQL}
+            ELSE CAST(TRY_CAST(trim(price) AS DOUBLE) AS VARCHAR) END AS usd_price,
+       struct_pack(
+         brand_id := '"brand_id": ' || CASE WHEN brand_id IS NULL THEN {_MISSING_SQL}
+                                            ELSE {_int_text_sql('brand_id')} END,
+         chain_id := '"chain_id": ' || CASE WHEN chain_id IS NULL THEN {_MISSING_SQL}
+                                            ELSE {_int_text_sql('chain_id')} END,
+         brand_name := '"brand_name": ' || coalesce(brand_name, {_MISSING_SQL}),
+         chain_name := '"chain_name": ' || coalesce(chain_name, {_MISSING_SQL})) AS chain_and_brand,
+       c.country_code
+FROM o LEFT JOIN country_codes c ON c.country = o.country
+"""

@@ -4,8 +4,9 @@ spelling clusters and a stratified property sample.
 * Co-occurrence counts key pairs inside each property's (vocabulary-bounded)
   key set; the pair counts are combined map-side before the shuffle.
 * Frequent sets use Spark ML's distributed FP-growth.
-* Near duplicates use MinHash with banding: only sets sharing a band signature
-  are compared, and every returned pair is verified with its exact Jaccard.
+* Near duplicates use MinHash with banding over distinct key sets: only sets
+  sharing a band signature are compared, and every returned pair is verified
+  with its exact Jaccard.
 * Spelling clusters are connected components found by iterative min-label
   propagation over a spelling-to-normal-form graph, with checkpoints cutting
   the lineage between rounds.
@@ -86,26 +87,40 @@ LSH_BANDS, LSH_ROWS = 10, 5
 
 def duplicate_property_candidates(spark: SparkSession, data_dir: str,
                                   threshold: float = DUPLICATE_JACCARD) -> DataFrame:
-    """Pairs of property keys whose latest key sets have Jaccard >= ``threshold``."""
+    """Pairs of property keys whose latest key sets have Jaccard >= ``threshold``.
+
+    The search runs on distinct key sets: properties with the same set are
+    paired directly (Jaccard 1), and only distinct sets are banded with MinHash,
+    so a set shared by many properties is hashed and compared once.  Every
+    returned pair carries its exact Jaccard similarity.
+    """
     feed = DataFolder(spark, data_dir).amenities()
     rows = feed.select(property_key(F.col("propertyId.expedia")).alias("property_key"),
                        "received_at", "source_file", row_keys(feed).alias("keys"))
     rows = rows.where(F.col("property_key").isNotNull()).withColumn("n", F.size("keys"))
     latest = latest_per_key(rows, ["property_key"],
                             [F.col("received_at"), F.col("source_file"), F.col("n")], ["keys"])
-    sets = latest.where(F.size("keys") >= MIN_SET_SIZE).select(
+    members = latest.where(F.size("keys") >= MIN_SET_SIZE).select(
         "property_key", F.array_sort("keys").alias("keys"))
-    banded = sets.select("property_key", F.inline(minhash_bands(F.col("keys"), LSH_BANDS,
-                                                                LSH_ROWS)))
-    left = banded.select(F.col("property_key").alias("key_a"), "band", "sig")
-    right = banded.select(F.col("property_key").alias("key_b"), "band", "sig")
-    candidates = (left.join(right, ["band", "sig"]).where(F.col("key_a") < F.col("key_b"))
-                  .select("key_a", "key_b").distinct())
-    sa = sets.select(F.col("property_key").alias("key_a"), F.col("keys").alias("ka"))
-    sb = sets.select(F.col("property_key").alias("key_b"), F.col("keys").alias("kb"))
-    scored = candidates.join(sa, "key_a").join(sb, "key_b")
-    scored = scored.select("key_a", "key_b", jaccard(F.col("ka"), F.col("kb")).alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
+    same = (members.select(F.col("property_key").alias("key_a"), "keys")
+            .join(members.select(F.col("property_key").alias("key_b"), "keys"), "keys")
+            .where(F.col("key_a") < F.col("key_b"))
+            .select("key_a", "key_b", F.lit(1.0).alias("jaccard")))
+    distinct_sets = members.select("keys").distinct()
+    banded = distinct_sets.select("keys", F.inline(minhash_bands(F.col("keys"), LSH_BANDS,
+                                                                 LSH_ROWS)))
+    left = banded.select(F.col("keys").alias("ka"), "band", "sig")
+    right = banded.select(F.col("keys").alias("kb"), "band", "sig")
+    similar = (left.join(right, ["band", "sig"])
+               .where(F.col("ka") < F.col("kb"))
+               .select("ka", "kb").distinct()
+               .withColumn("jaccard", jaccard(F.col("ka"), F.col("kb")))
+               .where(F.col("jaccard") >= threshold))
+    a = members.select(F.col("property_key").alias("pa"), F.col("keys").alias("ka"))
+    b = members.select(F.col("property_key").alias("pb"), F.col("keys").alias("kb"))
+    across = similar.join(a, "ka").join(b, "kb").select(
+        F.least("pa", "pb").alias("key_a"), F.greatest("pa", "pb").alias("key_b"), "jaccard")
+    return same.unionByName(across)
 
 
 def _label_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 50) -> DataFrame:

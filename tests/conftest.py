@@ -51,6 +51,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
