@@ -625,3 +625,32 @@ SELECT CASE WHEN regexp_full_match(raw_id, '\\s*[+-]?[0-9]+\\s*')
        c.country_code
 FROM o LEFT JOIN country_codes c ON c.country = o.country
 """
+
+_EXPECTED_PATHS_SQL = ", ".join(f"('{p}')" for p in EXPECTED_LISTING_PATHS)
+
+LISTING_SCHEMA_DRIFT_SQL = f"""
+WITH objs AS (SELECT line FROM listing_lines
+              WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+total AS (SELECT count(*) AS n FROM objs),
+top AS (SELECT line, k, json_extract(line, '$."' || k || '"') AS j
+        FROM (SELECT line, unnest(json_keys(line)) AS k FROM objs)),
+kinds AS (
+  SELECT k AS path, json_type(j) AS t FROM top
+  UNION ALL
+  SELECT k || '.' || k2, json_type(json_extract(j, '$."' || k2 || '"'))
+  FROM (SELECT k, j, unnest(json_keys(j)) AS k2 FROM top WHERE json_type(j) = 'OBJECT')),
+paths AS (SELECT path FROM kinds UNION SELECT * FROM (VALUES {_EXPECTED_PATHS_SQL}) e(path)),
+c AS (SELECT path,
+             count(*) FILTER (WHERE t = 'VARCHAR') AS as_string,
+             count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS as_number,
+             count(*) FILTER (WHERE t = 'NULL') AS as_null,
+             count(*) FILTER (WHERE t = 'OBJECT') AS as_object,
+             count(*) FILTER (WHERE t NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE',
+                                              'NULL', 'OBJECT')) AS as_other
+      FROM kinds GROUP BY path)
+SELECT p.path, coalesce(as_string, 0) AS as_string, coalesce(as_number, 0) AS as_number,
+       coalesce(as_null, 0) AS as_null, coalesce(as_object, 0) AS as_object,
+       coalesce(as_other, 0) AS as_other,
+       total.n - coalesce(as_string + as_number + as_null + as_object + as_other, 0) AS missing
+FROM paths p LEFT JOIN c USING (path) CROSS JOIN total
+"""

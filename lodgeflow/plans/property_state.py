@@ -113,10 +113,12 @@ def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         nested.element_count(feed).alias("n"),
         F.concat(nested.struct_elements(feed, "roomAmenities"),
                  nested.struct_elements(feed, "propertyAmenities")).alias("els"))
+    # Records equal in receipt, file and size are told apart by their content,
+    # so the choice never depends on row order.
+    order = [F.col("received_at"), F.col("source_file"), F.col("n"),
+             F.coalesce(F.col("a_country"), F.lit("")), F.array_join("els", "\u0001")]
     latest_rec = latest_per_key(records.where(F.col("property_key").isNotNull()),
-                                ["property_key"],
-                                [F.col(c) for c in ["received_at", "source_file", "n"]],
-                                ["a_country", "els"])
+                                ["property_key"], order, ["a_country", "els"])
     latest_rec = latest_rec.withColumn("keys", text.snake_keys(F.col("els")))
     latest_rec = categorize_keys(latest_rec, "keys", "cats", mapping_last(d.mapping()))
     latest_rec = latest_rec.select("property_key", "a_country",
@@ -253,3 +255,56 @@ per_chain AS (SELECT chain_name, count(DISTINCT pk) AS chain_properties FROM pro
 SELECT chain_name, category, properties, chain_properties, properties / chain_properties AS share
 FROM per_cat JOIN per_chain USING (chain_name)
 """
+
+PROPERTY_PROFILE_SQL = f"""
+WITH {sql_parts.MAPPING_VALUES_CTE},
+{sql_parts.MAPPING_LAST_MAP_CTE},
+rec AS (
+  SELECT {sql_parts.property_key('propertyId.expedia')} AS pk, received_at, source_file,
+         country, list_concat({sql_parts.ROOM_ELEMENTS}, {sql_parts.PROP_ELEMENTS}) AS els
+  FROM lodging_amenities),
+latest_rec AS (
+  SELECT pk, arg_max(struct_pack(country := country, els := els),
+                     struct_pack(r := received_at, f := source_file, n := len(els),
+                                 c := coalesce(country, ''),
+                                 t := array_to_string(els, chr(1)))) AS pick
+  FROM rec WHERE pk IS NOT NULL GROUP BY pk),
+amen AS (
+  SELECT pk, pick.country AS a_country,
+         list_sort({sql_parts.last_wins(f"list_transform(pick.els, lambda t: {sql_parts.snake('t')})")})
+           AS categories
+  FROM latest_rec CROSS JOIN mapping_last ml),
+objs AS (
+  SELECT source_file, line_no, received_at,
+         json_extract_string(line, '$.propertyId.expedia') AS raw_id,
+         json_extract_string(line, '$.lastUpdated') AS last_updated,
+         json_extract_string(line, '$.starRating') AS star_rating,
+         json_extract_string(line, '$.referencePrice.currency') AS currency,
+         json_extract_string(line, '$.referencePrice.value') AS price_text,
+         json_extract_string(line, '$.chainAndBrand.chainName') AS chain_name,
+         json_extract_string(line, '$.country') AS country
+  FROM listing_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+v AS (
+  SELECT *, {sql_parts.property_key('raw_id')} AS pk,
+         CASE WHEN regexp_full_match(last_updated,
+                   '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at,
+         CASE WHEN regexp_full_match(price_text, '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(price_text AS DOUBLE) END AS price
+  FROM objs),
+lst AS (
+  SELECT pk, arg_max(struct_pack(country := country, star_rating := star_rating, price := price,
+                                 currency := currency, chain_name := chain_name),
+                     struct_pack(u := updated_at, r := received_at, f := source_file,
+                                 n := line_no)) AS pick
+  FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL GROUP BY pk)
+SELECT coalesce(a.pk, l.pk) AS property_key,
+       coalesce(ca.country_code, cl.country_code) AS country_code,
+       coalesce(a.categories, []) AS categories,
+       l.pick.star_rating AS star_rating, l.pick.price AS price, l.pick.currency AS currency,
+       l.pick.chain_name AS chain_name, a.pk IS NOT NULL AS has_amenities,
+       l.pk IS NOT NULL AS has_listing
+FROM amen a FULL JOIN lst l ON a.pk = l.pk
+LEFT JOIN country_codes ca ON ca.country = a.a_country
+LEFT JOIN country_codes cl ON cl.country = l.pick.country
+"""
