@@ -22,7 +22,8 @@ from lodgeflow.operators.countries import join_country_code
 from lodgeflow.operators.ordering import day_bucket, latest_per_key, with_previous
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, read_table, recreate_table
+from lodgeflow.tables.catalog import (append_table, drop_external_table, read_table,
+                                      recreate_table)
 from lodgeflow.tables.snapshots import (commit_snapshot, current_state, loaded_files,
                                          unseen_rows)
 
@@ -207,7 +208,7 @@ def listing_latest_upsert(spark: SparkSession, data_dir: str,
     the last batch (which changes nothing); returns the table."""
     lines = DataFolder(spark, data_dir).listings()
     root = fresh_dir(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     batches = arrival_batches(lines)
     for batch in batches:
         merge_latest(spark, table, root, batch)
@@ -270,7 +271,7 @@ def listing_history_scd2(spark: SparkSession, data_dir: str,
     """Build the history incrementally over arrival batches; returns the history."""
     lines = DataFolder(spark, data_dir).listings()
     root = fresh_dir(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     for batch in arrival_batches(lines):
         merge_history(spark, table, root, batch)
     return (spark.table(table)

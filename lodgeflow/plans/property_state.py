@@ -21,7 +21,8 @@ from lodgeflow.plans import sql_parts
 from lodgeflow.plans.listings import latest_versions, listing_objects, valid_versions
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, read_table, recreate_table
+from lodgeflow.tables.catalog import (append_table, drop_external_table, read_table,
+                                      recreate_table)
 from lodgeflow.tables.snapshots import (commit_snapshot, current_state, loaded_files,
                                         unseen_rows)
 
@@ -69,7 +70,7 @@ def property_amenities_latest(spark: SparkSession, data_dir: str,
     """Merge the whole feed into the snapshot table twice; the second merge adds nothing."""
     feed = DataFolder(spark, data_dir).amenities()
     root = fresh_dir(spark, table)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     merge_snapshot(spark, table, root, feed)
     merge_snapshot(spark, table, root, feed)
     return spark.table(table).select(*SNAPSHOT_SCHEMA.fieldNames())

@@ -22,12 +22,26 @@ def _check_name(name: str) -> str:
     return name
 
 
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Remove a table's catalog entry.  Only external tables are dropped, which
+    leaves their files in place; a managed table (whose drop would delete data)
+    is refused."""
+    _check_name(name)
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"refusing to drop {kind.lower()} table {name}; pass another name")
+    spark.sql(f"DROP TABLE {name}")
+
+
 def recreate_table(spark: SparkSession, name: str, columns_ddl: str, location: str,
                    partition_by: list[str] | None = None, fmt: str = "parquet",
                    properties: dict[str, str] | None = None) -> None:
-    """Drop the table if present, then create it empty with a fixed schema."""
+    """Drop the table if present, then create it empty with a fixed schema at
+    ``location`` (an external table, so dropping it later never deletes files)."""
     _check_name(name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_table(spark, name)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     props = ""
     if properties:

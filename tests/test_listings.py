@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.listing import day_first_timestamp
 from lodgeflow.plans import listings as L
 from lodgeflow.schemas import LISTING_LINES_SCHEMA
+from lodgeflow.tables.catalog import drop_external_table
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -107,7 +108,7 @@ def test_upsert_is_idempotent_and_matches_batch(spark, small_dir):
     from lodgeflow.sources.feeds import DataFolder
     feed = DataFolder(spark, small_dir).listings()
     table = "test_listing_current"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    drop_external_table(spark, table)
     root = fresh_dir(spark, table)
     for batch in L.arrival_batches(feed):
         L.merge_latest(spark, table, root, batch)
