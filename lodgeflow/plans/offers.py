@@ -16,7 +16,7 @@ from lodgeflow.functions import text
 from lodgeflow.operators.categories import categorize_keys, mapping_last
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, read_table, recreate_table
+from lodgeflow.tables.catalog import append_table, recreate_table
 
 UNIT_QUARANTINE_DDL = "source_file string, received_at timestamp_ntz, unit_xml string"
 

@@ -82,3 +82,58 @@ def test_later_loads_never_change_an_earlier_version(spark, small_dir):
                             load_id, op)
     after = sorted(map(repr, versions.read_as_of(spark, table, 2).collect()))
     assert before == after
+
+
+_WS = "[ \\t\\n\\x0b\\f\\r]"
+
+
+def _snake(x: str) -> str:
+    x = x.strip(" ")
+    x = re.sub(_WS + r"*\([^)]*\)", "", x)
+    return re.sub(r"[ /_-]+", "_", x).lower()
+
+
+def test_offer_categories_match_python(spark, small_dir):
+    import json
+    con = duckdb.connect()
+    last = {}
+    for k, v in con.execute(f"SELECT amenity, categories_json FROM "
+                            f"read_parquet('{small_dir}/amenity_categories.parquet')").fetchall():
+        val = json.loads(v)
+        val = [val] if isinstance(val, str) else val
+        if val:
+            last[k] = val[-1]
+    want = []
+    for uid, names, *_ in _expected_units(small_dir):
+        keys = [_snake(n) for n in names]
+        cats = []
+        for k in keys:
+            c = last.get(k, "Other")
+            if c not in cats:
+                cats.append(c)
+        want.append((uid, keys, cats))
+    got = [(r["unit_id"], list(r["keys"]), list(r["categories"]))
+           for r in offers.offer_amenity_categories(spark, small_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_language_coverage_matches_python(spark, small_dir):
+    units = {}
+    for uid, _, _, texts, langs in _expected_units(small_dir):
+        if uid is not None:
+            units[uid] = (texts, langs)
+    want = {}
+    for uid, (texts, langs) in units.items():
+        for t, lang in zip(texts, langs):
+            w = want.setdefault(lang, [set(), 0, 0])
+            w[0].add(uid)
+            w[1] += 1
+            w[2] += len(t)
+    expected = {k: (len(v[0]), v[1], v[2] / v[1]) for k, v in want.items()}
+    expected["none"] = (sum(1 for t, _ in units.values() if not t), 0, None)
+    got = {r["language"]: (r["units"], r["texts"], r["avg_chars"]) for r in
+           offers.offer_language_coverage(spark, small_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (u, n, avg) in expected.items():
+        assert got[k][:2] == (u, n)
+        assert (got[k][2] is None) if avg is None else abs(got[k][2] - avg) < 1e-9

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import offers, property_state, versions
-from lodgeflow.plans.property_amenities import PROPERTY_COLUMNS, property_amenities
+from lodgeflow.plans.property_amenities import PROPERTY_COLUMNS
 from lodgeflow.schemas import OFFER_UNITS_SCHEMA
 from lodgeflow.sources.feeds import DataFolder
 
