@@ -46,6 +46,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 
 
 def listing_objects(lines: DataFrame) -> DataFrame:
+    """Lines that parse as one JSON object, with the parsed record ``rec``."""
     p = parsed_lines(lines)
     return p.where(is_object(F.col("rec")))
 
@@ -56,6 +57,7 @@ def _with_sentinel(raw: Column, converted: Column) -> Column:
 
 
 def clean_listing_rows(objects: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """Listing rows with the missing-value sentinel, typed casts and standard country codes."""
     rec = F.col("rec")
     updated = rec["lastUpdated"]
     price = rec["referencePrice"]["value"]
@@ -303,6 +305,7 @@ def listing_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals_of(lines: DataFrame) -> DataFrame:
+    """Per arrival date: counted lines, lines more than 30 days late, largest delay in hours."""
     objs = listing_objects(lines)
     t = objs.select("received_at",
                     day_first_timestamp(F.col("rec")["lastUpdated"]).alias("updated_at"))
@@ -326,6 +329,7 @@ def _observations(lines: DataFrame) -> DataFrame:
 
 
 def price_by_star_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing price statistics per currency and star rating."""
     obs = _observations(DataFolder(spark, data_dir).listings())
     obs = obs.where(F.col("currency").isNotNull() & F.col("stars").isNotNull()
                     & F.col("price").isNotNull())
@@ -350,6 +354,7 @@ def listing_price_quantiles(spark: SparkSession, data_dir: str,
 
 
 def chain_brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chain: lines, properties, brands and countries in the listing feed."""
     objs = listing_objects(DataFolder(spark, data_dir).listings())
     rec = F.col("rec")
     rows = objs.select(rec["chainAndBrand"]["chainName"].alias("chain_name"),

@@ -22,15 +22,18 @@ UNIT_QUARANTINE_DDL = "source_file string, received_at timestamp_ntz, unit_xml s
 
 
 def parsed_units(units: DataFrame) -> DataFrame:
+    """Offer rows with ``u``, the unit parsed with the declared schema."""
     return units.select("source_file", "received_at", "unit_xml",
                         ofx.parse_unit(F.col("unit_xml")).alias("u"))
 
 
 def well_formed_units(units: DataFrame) -> DataFrame:
+    """Offer rows whose XML is well formed."""
     return parsed_units(units).where(ofx.is_well_formed(F.col("u")))
 
 
 def amenity_counts_of(parsed: DataFrame) -> DataFrame:
+    """Unit id, amenity texts and their number."""
     u = F.col("u")
     return (parsed.select(ofx.unit_id(u).alias("unit_id"),
                           ofx.amenity_texts(u).alias("amenities"))
@@ -55,6 +58,7 @@ def offer_amenity_counts(spark: SparkSession, data_dir: str,
 
 
 def offer_localized_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's title and description texts with their languages."""
     units = well_formed_units(DataFolder(spark, data_dir).offers())
     u = F.col("u")
     return units.select(ofx.unit_id(u).alias("unit_id"), ofx.title_text(u).alias("title"),

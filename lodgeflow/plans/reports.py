@@ -70,6 +70,7 @@ FROM k WHERE property_key IS NOT NULL GROUP BY property_key ORDER BY property_ke
 
 
 def amenity_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed records list exactly n amenities, with properties and share."""
     feed = DataFolder(spark, data_dir).amenities()
     dist = (feed.select(nested.element_count(feed).alias("n"), "propertyId.expedia")
             .groupBy("n").agg(F.count(F.lit(1)).alias("rows"),
@@ -188,6 +189,7 @@ SELECT country_code, rank, amenity_key, properties FROM rk WHERE rank <= 10
 
 
 def category_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each country's properties offering each category."""
     d = DataFolder(spark, data_dir)
     rows = _keyed_feed(d).where(F.col("property_key").isNotNull()
                                 & F.col("country_code").isNotNull())
@@ -202,6 +204,7 @@ def category_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def theme_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and properties per normalised theme and country code."""
     d = DataFolder(spark, data_dir)
     feed = d.amenities()
     themes = F.array_distinct(F.filter(F.transform("popularAmenities",
@@ -227,6 +230,7 @@ FROM e LEFT JOIN country_codes c ON c.country = e.country GROUP BY ALL
 
 
 def amenity_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snake keys written in two or more raw spellings, with the spellings."""
     feed = DataFolder(spark, data_dir).amenities()
     els = nested.all_elements(feed)
     spellings = (feed.select(F.explode(F.array_distinct(els)).alias("spelling"))
@@ -300,6 +304,7 @@ def country_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_code_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries whose legacy code differs from the standard one, with collisions."""
     d = DataFolder(spark, data_dir)
     std = d.country_codes().select("country", F.col("country_code").alias("standard_code"))
     leg = d.legacy_country_codes().select("country", F.col("country_code").alias("legacy_code"))

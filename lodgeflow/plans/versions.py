@@ -31,6 +31,7 @@ QUARTERLY_PLAN = [(1, APPEND), (2, APPEND), (3, OVERWRITE), (4, APPEND)]
 
 
 def create_versioned_table(spark: SparkSession, table: str, location: str) -> None:
+    """Create the load-partitioned data table and its loads table."""
     recreate_table(spark, table, PROPERTY_TABLE_DDL + ", load_id int", f"{location}/data",
                    ["country_code", "load_id"])
     recreate_table(spark, f"{table}_loads", LOADS_DDL, f"{location}/loads")
@@ -64,6 +65,7 @@ def visible_range(spark: SparkSession, table: str, version: int) -> tuple[int, i
 
 
 def read_as_of(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """The rows visible after load ``version``."""
     lo, hi = visible_range(spark, table, version)
     return read_table(spark, table).where(F.col("load_id").between(lo, hi))
 
@@ -108,12 +110,14 @@ DEFAULT_AS_OF = 3
 
 def property_table_as_of(spark: SparkSession, data_dir: str, version: int = DEFAULT_AS_OF,
                          table: str = "property_amenities_versions") -> DataFrame:
+    """Load the feed quarterly, then read the table as it stood after load ``version``."""
     load_quarterly(spark, data_dir, table)
     return read_as_of(spark, table, version).select("load_id", *PROPERTY_COLUMNS)
 
 
 def property_table_history(spark: SparkSession, data_dir: str,
                            table: str = "property_amenities_versions") -> DataFrame:
+    """Load the feed quarterly, then list every load with its row counts."""
     load_quarterly(spark, data_dir, table)
     return table_history(spark, table)
 

@@ -15,22 +15,27 @@ from lodgeflow import schemas
 
 
 def read_amenity_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The amenity feed with its declared nested schema."""
     return spark.read.schema(schemas.AMENITY_FEED_SCHEMA).format(fmt).load(path)
 
 
 def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw listing lines with their delivery columns."""
     return spark.read.schema(schemas.LISTING_LINES_SCHEMA).parquet(path)
 
 
 def read_offer_units(spark: SparkSession, path: str) -> DataFrame:
+    """Raw offer units with their delivery columns."""
     return spark.read.schema(schemas.OFFER_UNITS_SCHEMA).parquet(path)
 
 
 def read_category_mapping(spark: SparkSession, path: str) -> DataFrame:
+    """The category mapping as (amenity, categories_json) rows."""
     return spark.read.schema(schemas.CATEGORY_MAPPING_SCHEMA).parquet(path)
 
 
 def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
+    """A country lookup as (country, country_code) rows."""
     return spark.read.schema(schemas.COUNTRY_CODES_SCHEMA).parquet(path)
 
 
