@@ -99,18 +99,19 @@ def literal_lookup(table: DataFrame, key: str, value: str,
     """Inline a small lookup table, or None when it has more than ``max_entries``
     rows (the caller then joins instead).
 
-    Only a size-checked table is materialised, exactly what a broadcast join
-    would ship to every executor.  Bucket numbers are computed by Spark with the
-    same hash the probes use.
+    One bounded collect (at most ``max_entries + 1`` rows) both checks the size
+    and fetches the entries: exactly what a broadcast join would ship to every
+    executor.  Keys are hashed by Spark with the same function the probes use.
     """
-    n = table.limit(max_entries + 1).count()
-    if n > max_entries:
+    rows = (table.select(key, value, F.xxhash64(key).alias("h"))
+            .limit(max_entries + 1).collect())
+    if len(rows) > max_entries:
         return None
-    n_buckets = max(1, -(-n // ENTRIES_PER_BUCKET))
-    rows = table.select(key, value, F.pmod(F.xxhash64(key), F.lit(n_buckets)).alias("b")).collect()
+    n_buckets = max(1, -(-len(rows) // ENTRIES_PER_BUCKET))
     value_type = table.schema[value].dataType.simpleString()
-    return LiteralLookup([r[0] for r in rows], [r[1] for r in rows], [int(r[2]) for r in rows],
-                         n_buckets, value_type)
+    # Python's % on a positive modulus is Spark's pmod.
+    return LiteralLookup([r[0] for r in rows], [r[1] for r in rows],
+                         [r[2] % n_buckets for r in rows], n_buckets, value_type)
 
 
 def categorize_keys(df: DataFrame, keys_col: str, out_col: str, last: DataFrame,

@@ -116,7 +116,7 @@ def property_table_as_of(spark: SparkSession, data_dir: str, version: int = DEFA
 
 
 def property_table_history(spark: SparkSession, data_dir: str,
-                           table: str = "property_amenities_versions") -> DataFrame:
+                           table: str = "property_amenities_loads") -> DataFrame:
     """Load the feed quarterly, then list every load with its row counts."""
     load_quarterly(spark, data_dir, table)
     return table_history(spark, table)
