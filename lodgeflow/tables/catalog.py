@@ -74,16 +74,15 @@ def append_table(spark: SparkSession, df: DataFrame, name: str,
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
-                    partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace the table's rows, keeping its schema and partitioning."""
+                    partition_by: list[str] | None = None) -> None:
+    """Replace all of the table's rows, keeping its definition, location and
+    partitioning.  Rows go in by the table's column order, after selecting the
+    table's columns by name; partition columns are written dynamically."""
     cols = table_columns(spark, name)
     out = df.select(*cols)
     if partition_by:
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    out.write.insertInto(name, overwrite=True)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -61,6 +61,7 @@ def test_overwrite_keeps_partitioning(spark):
     append_table(spark, rows, table, ["country_code"])
     overwrite_table(spark, rows.where("n >= 4"), table, ["country_code"])
     back = read_table(spark, table)
+    assert spark.catalog.getTable(table).tableType == "EXTERNAL"
     assert sorted(r["n"] for r in back.collect()) == [4, 5]
     assert sorted(r[0] for r in back.select("country_code").distinct().collect()) == ["FR", "NA"]
     plan = back.where("country_code = 'NA'")._jdf.queryExecution().executedPlan().toString()
