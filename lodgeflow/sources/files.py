@@ -58,7 +58,7 @@ def scan_category_mapping_json(spark: SparkSession, path: str) -> DataFrame:
 
     The file is read as one text value and unnested with ``from_json`` into
     ``(amenity, categories_json)`` rows on the executors, the same shape as the
-    mapping table, so the mapping never passes through the driver.
+    mapping table, so the mapping never passes through the Spark driver.
     """
     text = spark.read.option("wholetext", True).text(path)
     pairs = text.select(F.explode(F.from_json("value", "map<string,variant>")).alias("amenity", "v"))
