@@ -263,21 +263,24 @@ DISTINCT_SKETCH_RSD = 0.01
 
 
 def approx_distinct_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact rows and sketch-estimated distinct ids and spellings per country code."""
+    """Exact rows and sketch-estimated distinct ids and spellings per country code.
+
+    One pass and one aggregation: each row is exploded into its elements (a row
+    without elements stays as one row), rows are counted at their first
+    position, and both distinct counts are HyperLogLog++ sketches merged across
+    tasks, so no group is ever gathered in one place.
+    """
     d = DataFolder(spark, data_dir)
     feed = d.amenities()
     coded = join_country_code(
         feed.select("country", F.col("propertyId.expedia").alias("pid"),
                     nested.all_elements(feed).alias("els")), d.country_codes())
-    per_row = (coded.groupBy("country_code")
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    F.approx_count_distinct("pid", DISTINCT_SKETCH_RSD).alias("approx_properties")))
-    per_el = (coded.select("country_code", F.explode("els").alias("el"))
-              .groupBy("country_code")
-              .agg(F.approx_count_distinct("el", DISTINCT_SKETCH_RSD).alias("approx_spellings")))
-    out = per_row.join(per_el, per_row["country_code"].eqNullSafe(per_el["country_code"]), "left")
-    return out.select(per_row["country_code"], "rows", "approx_properties",
-                      F.coalesce("approx_spellings", F.lit(0)).alias("approx_spellings"))
+    exploded = coded.select("country_code", "pid", F.posexplode_outer("els").alias("pos", "el"))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (exploded.groupBy("country_code")
+            .agg(F.count(F.when(first, 1)).alias("rows"),
+                 F.approx_count_distinct("pid", DISTINCT_SKETCH_RSD).alias("approx_properties"),
+                 F.approx_count_distinct("el", DISTINCT_SKETCH_RSD).alias("approx_spellings")))
 
 
 def _loose(c: Column) -> Column:

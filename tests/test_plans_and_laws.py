@@ -58,7 +58,9 @@ def test_distinct_estimates_within_ten_percent(spark, data_root):
                .agg(F.count_distinct("pid")).collect()}
     exact_s = {r[0]: r[1] for r in coded.select("country_code", F.explode("els"))
                .groupBy("country_code").agg(F.count_distinct("col")).collect()}
+    exact_rows = {r[0]: r[1] for r in coded.groupBy("country_code").count().collect()}
     for r in reports.approx_distinct_by_country(spark, folder).collect():
+        assert r["rows"] == exact_rows[r["country_code"]]
         for est, exact in ((r["approx_properties"], exact_p.get(r["country_code"], 0)),
                            (r["approx_spellings"], exact_s.get(r["country_code"], 0))):
             assert (est == 0) if exact == 0 else abs(est - exact) <= 0.1 * exact
