@@ -4,12 +4,12 @@ Every document becomes its set of distinct word shingles.  One permutation
 hashes each shingle into one of ``BANDS * ROWS`` bins and keeps the smallest
 value per bin; an empty bin borrows from a bin that its own random sequence
 finds first (optimal densification).  Bands of bins are buckets.  In a bucket
-only edges to ``CENTRES`` members are candidates, so their number grows with the
-rows, not with the square of a group.  Candidates are confirmed on the full sets.
+only edges to one centre are candidates, so their number grows with the rows,
+not with the square of a group.  Candidates are confirmed on the full sets.
 
 A star can miss a link between two members when its centre resembles neither
 enough.  So buckets that still hold more than one component elect new centres,
-round after round, until a round links nothing new.  No bucket is capped and no
+round after round, until ``QUIET_ROUNDS`` rounds in a row link nothing new.  No bucket is capped and no
 candidate dropped.
 
 Documents with equal sets are one node from the start; groups of exact copies
@@ -30,13 +30,12 @@ from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.countries import broadcast_if_small
 from lodgeflow.session import written
 
-# With 40 bands of 6 bins, two documents of similarity 0.8 share no bucket with
-# a chance of 6 in a million, and those of similarity 0.85 even more rarely.
-BANDS = 40
-ROWS = 6
+# With 60 bands of 8 bins, two documents of similarity 0.8 share no bucket with
+# a chance of 2 in 100,000, and those of similarity 0.85 of 5 in a billion.
+BANDS = 60
+ROWS = 8
 BINS = BANDS * ROWS
-# Members of a bucket that are compared with all others in one round.
-CENTRES = 3
+QUIET_ROUNDS = 2
 _PROBES = np.random.default_rng(5).integers(0, BINS, (BINS, 4096), dtype=np.int16)
 _BAND_STEPS = np.random.default_rng(13).integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 
@@ -174,35 +173,36 @@ def _linked_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     tested = links
-    turn = 0
+    turn = quiet = 0
     while True:
         pairs = written(_star_pairs(buckets, components, turn).join(
             tested, ["a", "b"], "left_anti"), "pairs")
         found = written(_confirmed(pairs, sets, percent), "links")
-        if found.isEmpty():
+        tested, turn = tested.union(pairs), turn + 1
+        quiet = quiet + 1 if found.isEmpty() else 0
+        if quiet == QUIET_ROUNDS:
             return components
-        links, tested, turn = links.union(found), tested.union(pairs), turn + 1
-        components = connected_components(links)
+        if not quiet:
+            links = links.union(found)
+            components = connected_components(links)
 
 
 def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each member with its bucket's centres, where they are not yet connected.
+    """Pairs of each member with its bucket's centre, where they are not yet connected.
 
-    A centre is the smallest node after an exclusive or with a salt, which
+    The centre is the smallest node after an exclusive or with a salt, which
     orders the members anew for every bucket and turn and can be undone.
     """
     members = buckets.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    salts = [F.xxhash64("bucket", F.lit(turn * CENTRES + k)) for k in range(CENTRES)]
+    salt = F.xxhash64("bucket", F.lit(turn))
     centres = (members.groupBy("bucket")
                .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                    *[F.min(F.col("node").bitwiseXOR(s)).alias(f"c{k}") for k, s in enumerate(salts)])
+                    F.min(F.col("node").bitwiseXOR(salt)).alias("salted"))
                .where("low < high")
-               .select("bucket", F.array_distinct(F.array(*[
-                   F.col(f"c{k}").bitwiseXOR(s) for k, s in enumerate(salts)])).alias("centres")))
-    pairs = (members.join(centres, "bucket")
-             .select("node", "component", F.explode("centres").alias("centre"))
-             .where("node != centre").distinct())
+               .select("bucket", F.col("salted").bitwiseXOR(salt).alias("centre")))
+    pairs = (members.join(centres, "bucket").where("node != centre")
+             .select("node", "component", "centre").distinct())
     known = components.select(F.col("node").alias("centre"), F.col("component").alias("other"))
     return (pairs.join(known, "centre", "left")
             .where(F.col("component") != F.coalesce("other", "centre"))
