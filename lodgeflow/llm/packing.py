@@ -22,9 +22,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.running import with_running_total
 from lodgeflow.llm.tokens import (broadcast_tokenizer, default_tokenizer, in_groups,
                                   loaded_tokenizer)
 from lodgeflow.session import written
@@ -128,13 +129,8 @@ def _numbered(pieces: DataFrame) -> DataFrame:
     """
     parts = max(LEAST_PARTS, pieces.count() // PART_ROWS)
     split = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = split.groupBy("length", "part").count().select(
-        "length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "start", "ids_crc32")
-    return (split.withColumn("within", F.row_number().over(within) - 1)
-            .join(before, ["length", "part"])
-            .withColumn("rank", F.col("before") + F.col("within")).drop("part", "before", "within"))
+    return with_running_total(split, "length", "part", ["doc_id", "piece", "start", "ids_crc32"],
+                              F.lit(1), "rank").drop("part")
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
