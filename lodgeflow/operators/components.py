@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
         stars = written(_small_star(_large_star(stars)), "components")
         now = _fingerprint(stars)
         if now == before:
-            return stars
+            centres = stars.select("component").distinct()
+            return stars.union(centres.select("component", "component"))
         before = now
 
 
