@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeflow.functions.ids import property_key, trim_ws
 from lodgeflow.schemas import LISTING_RECORD_SCHEMA
@@ -20,17 +21,40 @@ UPDATE_TIME_PATTERN = r"^(\d{2})-(\d{2})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
 PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 CURRENCY_PATTERN = r"^[A-Za-z]{3}$"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# A JSON number that is the value of a key.
+NUMBER_VALUE_PATTERN = (r'((?<!\\)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+                        r'(?=\s*[,}])')
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_TOP_LEVEL = T.ArrayType(T.StructType([
+    T.StructField(f.name, T.StringType()) for f in LISTING_RECORD_SCHEMA]))
 
 
 def parse_record(line: Column) -> Column:
-    """The line parsed with the declared listing schema (NULL for a blank line)."""
-    return F.from_json(line, LISTING_RECORD_SCHEMA, _JSON_OPTIONS)
+    """The line read with the declared listing schema; NULL unless it is exactly one
+    JSON object.
+
+    Numbers are quoted first, so they keep their literal text.  The line is read
+    as the content of a list, which shows trailing text and second objects.
+    Nested objects are read from their text in a second step: a plain value in
+    their place only leaves their own fields NULL.
+    """
+    quoted = F.regexp_replace(line, NUMBER_VALUE_PATTERN, '$1"$2"')
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _TOP_LEVEL, _JSON_OPTIONS)
+
+    def record(objects: Column) -> Column:
+        top = objects[0]
+        fields = [F.from_json(top[f.name], f.dataType, _JSON_OPTIONS).alias(f.name)
+                  if isinstance(f.dataType, T.StructType) else top[f.name].alias(f.name)
+                  for f in LISTING_RECORD_SCHEMA]
+        return F.when((F.size(objects) == 1) & top.isNotNull(), F.struct(*fields))
+
+    # The list is bound to a variable, so the line is parsed once.
+    return F.transform(F.array(found), record)[0]
 
 
 def is_object(rec: Column) -> Column:
     """True when the line parsed as one JSON object."""
-    return rec.isNotNull() & rec["_corrupt_record"].isNull()
+    return rec.isNotNull()
 
 
 def day_first_timestamp(text: Column) -> Column:
@@ -56,6 +80,13 @@ def clean_currency(text: Column) -> Column:
     return F.when(t.rlike(CURRENCY_PATTERN), t)
 
 
+def decimal_text(number: Column) -> Column:
+    """A double as its shortest decimal text, never with an exponent."""
+    short = number.cast("string")
+    long = F.regexp_replace(number.try_cast("decimal(38,16)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(short.contains("E"), F.coalesce(long, short)).otherwise(short)
+
+
 def decimal_number(text: Column) -> Column:
     """Text read as a decimal number (stars); NULL when it is not a number."""
     return trim_ws(text).try_cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.ids import exact_numeric_key, trim_ws
+from lodgeflow.functions.ids import trim_ws
 from lodgeflow.schemas import OFFER_UNIT_SCHEMA
 
 _XML_OPTIONS = {
@@ -15,9 +15,20 @@ _XML_OPTIONS = {
 }
 
 
+# Comments and CDATA sections, whose text must not be taken for tags.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+
+
 def parse_unit(xml: Column) -> Column:
-    """One ``<unit>`` as a struct; malformed XML sets ``_corrupt_record``."""
-    return F.from_xml(xml, OFFER_UNIT_SCHEMA, _XML_OPTIONS)
+    """One ``<unit>`` as a struct; malformed XML sets ``_corrupt_record``.
+
+    The XML reader stops at the end of the first element, so text with anything
+    after it gives NULL.
+    """
+    tags = F.regexp_replace(xml, _NO_TAGS, "")
+    ends = (F.regexp_count(tags, F.lit(r"</unit\s*>")) == 1) & tags.rlike(r"</unit\s*>\s*$")
+    return F.when(ends | tags.rlike(r"^[^<]*<unit\b[^<>]*/>\s*$"),
+                  F.from_xml(xml, OFFER_UNIT_SCHEMA, _XML_OPTIONS))
 
 
 def is_well_formed(unit: Column) -> Column:
@@ -26,7 +37,8 @@ def is_well_formed(unit: Column) -> Column:
 
 def unit_id(unit: Column) -> Column:
     """The id attribute as bigint, NULL when it is not an integer."""
-    return exact_numeric_key(trim_ws(unit["_id"]))
+    text = trim_ws(unit["_id"])
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
 def amenity_texts(unit: Column) -> Column:

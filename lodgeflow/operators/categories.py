@@ -16,7 +16,7 @@ Two lookup strategies share one interface:
   is categorised in place with ``transform`` -- no shuffle, no explode, order
   kept for free.
 * Beyond that size the keys are exploded with their positions, joined to the
-  mapping (sort-merge, AQE-managed) and regrouped per row by a row id.
+  mapping (sort-merge, AQE-managed) and regrouped per distinct key array.
 """
 
 from __future__ import annotations
@@ -139,18 +139,18 @@ def categorize_with_map(keys: Column, lookup: LiteralLookup,
 
 def categorize_by_join(df: DataFrame, keys_col: str, out_col: str, last: DataFrame,
                        default: str | None = "Other") -> DataFrame:
-    """Join form of ``categorize_keys`` for mappings too large to inline."""
-    row = "_lf_row"
-    ided = df.withColumn(row, F.monotonically_increasing_id())
-    exploded = ided.select(row, F.posexplode(keys_col).alias("_lf_pos", "_lf_key"))
-    joined = exploded.join(last.select(F.col("amenity").alias("_lf_key"),
-                                       F.col("category").alias("_lf_cat")), "_lf_key", "left")
+    """Join form of ``categorize_keys`` for mappings too large to inline.
+
+    Each distinct key array is categorised once and joined back by its value, so
+    the result doesn't depend on how rows are numbered or computed again.
+    """
+    lists = df.select(F.col(keys_col).alias("_lf_keys")).where(F.size("_lf_keys") > 0).distinct()
+    joined = lists.select("_lf_keys", F.posexplode("_lf_keys").alias("_lf_pos", "_lf_key")).join(
+        last.select(F.col("amenity").alias("_lf_key"), F.col("category").alias("_lf_cat")), "_lf_key", "left")
     cat = F.col("_lf_cat") if default is None else F.coalesce("_lf_cat", F.lit(default))
-    regrouped = (joined.where(cat.isNotNull())
-                 .groupBy(row)
-                 .agg(F.array_sort(F.collect_list(F.struct(F.col("_lf_pos"), cat.alias("c"))))
-                      .alias("_lf_sorted")))
-    cats = F.array_distinct(F.transform("_lf_sorted", lambda s: s["c"]))
-    return (ided.join(regrouped, row, "left")
-            .withColumn(out_col, F.coalesce(cats, F.array().cast("array<string>")))
-            .drop(row, "_lf_sorted"))
+    found = (joined.where(cat.isNotNull()).groupBy("_lf_keys")
+             .agg(F.array_sort(F.collect_list(F.struct("_lf_pos", cat.alias("c")))).alias("_lf_sorted")))
+    none = F.when(F.col(keys_col).isNotNull(), F.array().cast("array<string>"))
+    return (df.join(found, F.col(keys_col) == F.col("_lf_keys"), "left")
+            .withColumn(out_col, F.coalesce(F.array_distinct(F.col("_lf_sorted.c")), none))
+            .drop("_lf_keys", "_lf_sorted"))

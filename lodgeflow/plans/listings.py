@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.functions.ids import property_key, trim_ws
-from lodgeflow.functions.listing import (CURRENCY_PATTERN, clean_currency, day_first_timestamp,
+from lodgeflow.functions.listing import (CURRENCY_PATTERN, clean_currency, day_first_timestamp, decimal_text,
                                          is_object, listing_columns, parse_record, plain_decimal)
 from lodgeflow.operators.countries import join_country_code
 from lodgeflow.operators.ordering import day_bucket, latest_per_key, with_previous
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
 from lodgeflow.tables.catalog import (append_table, drop_external_table, read_table,
-                                      recreate_table)
-from lodgeflow.tables.snapshots import (commit_snapshot, current_state, loaded_files,
-                                         unseen_rows)
+                                      recreate_table, save_table)
+from lodgeflow.tables.snapshots import commit_snapshot, current_state, is_merged
 
 # Marks a value that was missing from the input (quote, space, quote).
 MISSING = "' '"
@@ -40,9 +39,13 @@ LINE_QUARANTINE_DDL = ("source_file string, line_no bigint, received_at timestam
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """The delivery columns plus ``rec``, the line parsed with the declared schema."""
+    """The delivery columns plus ``rec``, the line parsed with the declared schema.
+
+    The record comes out of a generator: filters on its fields stay above it, so
+    the optimizer can't copy the parsing into each of them.
+    """
     return lines.select("source_file", "line_no", "received_at", "line",
-                        parse_record(F.col("line")).alias("rec"))
+                        F.explode(F.array(parse_record(F.col("line")))).alias("rec"))
 
 
 def listing_objects(lines: DataFrame) -> DataFrame:
@@ -68,12 +71,11 @@ def clean_listing_rows(objects: DataFrame, country_codes: DataFrame) -> DataFram
 
     rows = objects.select(
         rec["propertyId"]["expedia"].try_cast("int").alias("listing_source_site"),
-        _with_sentinel(updated, F.date_format(day_first_timestamp(updated),
-                                              "yyyy-MM-dd HH:mm:ss")).alias("property_modified_date"),
+        _with_sentinel(updated, day_first_timestamp(updated).cast("string")).alias("property_modified_date"),
         _with_sentinel(rec["starRating"], rec["starRating"]).alias("star_rating"),
         _with_sentinel(rec["referencePrice"]["currency"],
                        rec["referencePrice"]["currency"]).alias("currency"),
-        _with_sentinel(price, price.try_cast("double").cast("string")).alias("usd_price"),
+        _with_sentinel(price, decimal_text(price.try_cast("double"))).alias("usd_price"),
         F.struct(
             labelled("brand_id", cb["brandId"], cb["brandId"].try_cast("int").cast("string"))
             .alias("brand_id"),
@@ -136,7 +138,7 @@ def listing_quarantine(spark: SparkSession, data_dir: str,
         good = checked.where(F.col("reason").isNull()).select(
             "source_file", "line_no", "received_at", *[c.alias(n) for n, c in
                                                        listing_columns(F.col("rec")).items()])
-        good.write.mode("errorifexists").parquet(fresh_dir(spark, clean))
+        save_table(spark, good, clean, fresh_dir(spark, clean))
         recreate_table(spark, quarantine, LINE_QUARANTINE_DDL, fresh_dir(spark, quarantine))
         append_table(spark, checked.where(F.col("reason").isNotNull()), quarantine)
     finally:
@@ -177,15 +179,17 @@ def latest_versions(versions: DataFrame) -> DataFrame:
                           _CURRENT_VALUES, count_as="versions")
 
 
-def merge_latest(spark: SparkSession, table: str, root: str, batch_lines: DataFrame) -> DataFrame:
+def merge_latest(spark: SparkSession, table: str, root: str, batch_lines: DataFrame,
+                 batch_id: str) -> DataFrame:
     """Upsert a batch of listing lines into the current-state table.
 
-    Only lines of files not yet merged are applied.  A key's row is replaced
+    A batch that was merged before changes nothing.  A key's row is replaced
     only when the incoming version wins the version order, so late or older
     lines never overwrite newer ones, and the version counts add up.
     """
-    fresh = unseen_rows(spark, table, batch_lines)
-    incoming = latest_versions(valid_versions(fresh))
+    if is_merged(spark, table, batch_id):
+        return spark.table(table)
+    incoming = latest_versions(valid_versions(batch_lines))
     current = current_state(spark, table, CURRENT_LISTING_SCHEMA)
     both = current.unionByName(incoming)
     merged = (both.groupBy("property_key")
@@ -193,8 +197,7 @@ def merge_latest(spark: SparkSession, table: str, root: str, batch_lines: DataFr
                             F.struct(*[F.col(c) for c in _VERSION_ORDER])).alias("v"),
                    F.sum("versions").alias("versions"))
               .select("property_key", "v.*", "versions"))
-    files = loaded_files(spark, table).unionByName(fresh.select("source_file"))
-    return commit_snapshot(spark, table, root, merged, files)
+    return commit_snapshot(spark, table, root, merged, batch_id)
 
 
 def arrival_batches(lines: DataFrame) -> list[DataFrame]:
@@ -212,9 +215,8 @@ def listing_latest_upsert(spark: SparkSession, data_dir: str,
     root = fresh_dir(spark, table)
     drop_external_table(spark, table)
     batches = arrival_batches(lines)
-    for batch in batches:
-        merge_latest(spark, table, root, batch)
-    merge_latest(spark, table, root, batches[-1])
+    for i, batch in [*enumerate(batches), (len(batches) - 1, batches[-1])]:
+        merge_latest(spark, table, root, batch, f"arrivals-{i}")
     return spark.table(table).select("property_key", "updated_at", "received_at", "star_rating",
                                      "currency", "price", "chain_name", "country", "versions")
 
@@ -253,9 +255,9 @@ def merge_history(spark: SparkSession, table: str, root: str, batch_lines: DataF
     Only keys present in the batch are rebuilt: their stored versions and the
     new ones are de-duplicated per start time and re-chained, so a late
     version splits the interval it falls into.  Other keys are carried over.
+    Applying lines again changes nothing, however they are cut into batches.
     """
-    fresh = unseen_rows(spark, table, batch_lines)
-    incoming = _one_version_per_start(valid_versions(fresh))
+    incoming = _one_version_per_start(valid_versions(batch_lines))
     current = current_state(spark, table, HISTORY_SCHEMA)
     touched = incoming.select("property_key").distinct()
     kept = current.join(touched, "property_key", "left_anti")
@@ -264,8 +266,7 @@ def merge_history(spark: SparkSession, table: str, root: str, batch_lines: DataF
     redo = _close_intervals(_one_version_per_start(
         redo.withColumnRenamed("valid_from", "updated_at")))
     state = kept.unionByName(redo.select(*HISTORY_SCHEMA.fieldNames()))
-    files = loaded_files(spark, table).unionByName(fresh.select("source_file"))
-    return commit_snapshot(spark, table, root, state, files)
+    return commit_snapshot(spark, table, root, state)
 
 
 def listing_history_scd2(spark: SparkSession, data_dir: str,

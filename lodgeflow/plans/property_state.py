@@ -22,9 +22,8 @@ from lodgeflow.plans.listings import latest_versions, listing_objects, valid_ver
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
 from lodgeflow.tables.catalog import (append_table, drop_external_table, read_table,
-                                      recreate_table)
-from lodgeflow.tables.snapshots import (commit_snapshot, current_state, loaded_files,
-                                        unseen_rows)
+                                      recreate_table, save_table)
+from lodgeflow.tables.snapshots import commit_snapshot, current_state, is_merged
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("property_key", T.LongType()),
@@ -50,10 +49,12 @@ def _keyed_records(feed: DataFrame) -> DataFrame:
                        nested.element_count(feed).alias("n_amenities"))
 
 
-def merge_snapshot(spark: SparkSession, table: str, root: str, feed: DataFrame) -> DataFrame:
-    """Merge feed records into the per-property snapshot; files already merged are skipped."""
-    fresh = unseen_rows(spark, table, feed)
-    keyed = _keyed_records(fresh).where(F.col("property_key").isNotNull())
+def merge_snapshot(spark: SparkSession, table: str, root: str, feed: DataFrame,
+                   batch_id: str) -> DataFrame:
+    """Merge feed records into the per-property snapshot; a batch merged before changes nothing."""
+    if is_merged(spark, table, batch_id):
+        return spark.table(table)
+    keyed = _keyed_records(feed).where(F.col("property_key").isNotNull())
     incoming = latest_per_key(keyed, ["property_key"], _snapshot_order(),
                               _SNAPSHOT_VALUES, count_as="versions")
     both = current_state(spark, table, SNAPSHOT_SCHEMA).unionByName(incoming)
@@ -61,8 +62,7 @@ def merge_snapshot(spark: SparkSession, table: str, root: str, feed: DataFrame)
               .agg(F.max_by(F.struct(*_SNAPSHOT_VALUES), F.struct(*_snapshot_order())).alias("v"),
                    F.sum("versions").alias("versions"))
               .select("property_key", "v.*", "versions"))
-    files = loaded_files(spark, table).unionByName(fresh.select("source_file"))
-    return commit_snapshot(spark, table, root, merged, files)
+    return commit_snapshot(spark, table, root, merged, batch_id)
 
 
 def property_amenities_latest(spark: SparkSession, data_dir: str,
@@ -71,8 +71,8 @@ def property_amenities_latest(spark: SparkSession, data_dir: str,
     feed = DataFolder(spark, data_dir).amenities()
     root = fresh_dir(spark, table)
     drop_external_table(spark, table)
-    merge_snapshot(spark, table, root, feed)
-    merge_snapshot(spark, table, root, feed)
+    for _ in range(2):
+        merge_snapshot(spark, table, root, feed, "whole-feed")
     return spark.table(table).select(*SNAPSHOT_SCHEMA.fieldNames())
 
 
@@ -95,8 +95,7 @@ def amenity_feed_quarantine(spark: SparkSession, data_dir: str,
               .when(F.col("country").isNull(), F.lit("missing_country"))
               .when(F.col("_known").isNull(), F.lit("unknown_country")))
     checked = checked.withColumn("reason", reason).drop("_known")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
-        fresh_dir(spark, clean))
+    save_table(spark, checked.where(F.col("reason").isNull()).drop("reason"), clean, fresh_dir(spark, clean))
     recreate_table(spark, quarantine, FEED_QUARANTINE_DDL, fresh_dir(spark, quarantine))
     append_table(spark, checked.where(F.col("reason").isNotNull())
                  .withColumn("raw_id", raw), quarantine)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import nested, text
-from lodgeflow.functions.ids import id_status, property_key, trim_ws
+from lodgeflow.functions.ids import DIGITS, id_status, property_key, trim_ws
 from lodgeflow.functions.listing import is_object, parse_record
 from lodgeflow.functions.offers import is_well_formed, parse_unit
 from lodgeflow.operators.categories import categorize_keys, mapping_last
@@ -92,6 +92,11 @@ def amenity_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill statistics of every amenity group, in one pass over the feed."""
     feed = DataFolder(spark, data_dir).amenities()
     stats = []
+
+    def size_of(present: Column, items: Column) -> Column:
+        """Without ANSI mode, the size of a missing list would be -1."""
+        return F.when(present.isNotNull(), F.size(items))
+
     for struct_col, label in (("propertyAmenities", "property"), ("roomAmenities", "room")):
         for g in nested.group_names(feed, struct_col):
             lst = F.col(struct_col).getField(g)
@@ -99,10 +104,10 @@ def amenity_group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(label).alias("struct"), F.lit(g).alias("group"),
                 F.count(lst).alias("rows_present"),
                 F.count(F.when(F.size(lst) > 0, 1)).alias("rows_non_empty"),
-                F.avg(F.size(lst)).alias("avg_length"),
-                F.coalesce(F.sum(F.size(F.filter(lst, lambda x: x.isNull()))), F.lit(0))
+                F.avg(size_of(lst, lst)).alias("avg_length"),
+                F.coalesce(F.sum(size_of(lst, F.filter(lst, lambda x: x.isNull()))), F.lit(0))
                 .cast("bigint").alias("null_elements"),
-                F.coalesce(F.sum(F.size(F.filter(lst, lambda x: x == ""))), F.lit(0))
+                F.coalesce(F.sum(size_of(lst, F.filter(lst, lambda x: x == ""))), F.lit(0))
                 .cast("bigint").alias("empty_strings")))
     return feed.agg(F.array(*stats).alias("s")).select(F.inline("s"))
 
@@ -351,7 +356,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     arrival span.  Rows are first counted per distinct content, then per file."""
     d = DataFolder(spark, data_dir)
     amen = d.amenities()
-    amen_bad = property_key(F.col("propertyId.expedia")).isNull()
+    amen_bad = ~F.coalesce(trim_ws(F.col("propertyId.expedia")).rlike(DIGITS), F.lit(False))
     lines = d.listings()
     line_bad = ~is_object(parse_record(F.col("line")))
     units = d.offers()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions import nested, text
 from lodgeflow.functions.ids import property_key, trim_ws
+from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.countries import join_country_code
 from lodgeflow.operators.ordering import latest_per_key
 from lodgeflow.operators.sets import (jaccard, minhash_bands, ordered_pairs,
@@ -123,29 +124,6 @@ def duplicate_property_candidates(spark: SparkSession, data_dir: str,
     return same.unionByName(across)
 
 
-def _label_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 50) -> DataFrame:
-    """Connected components of a bipartite (node, link) graph by min-label propagation.
-
-    Returns ``(node, label)`` with the smallest node of each component as its
-    label.  Each round is two aggregations; the labels are checkpointed every
-    few rounds so the plan stays short.
-    """
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for round_no in range(max_rounds):
-        by_link = (edges.join(labels, "node").groupBy("link")
-                   .agg(F.min("label").alias("link_label")))
-        new = (edges.join(by_link, "link").groupBy("node")
-               .agg(F.min("link_label").alias("label")))
-        if round_no % 3 == 2:
-            new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if not changed:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def amenity_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link raw spellings through shared snake keys or trimmed lower-case forms and
     name each component by its spelling found in the most rows."""
@@ -160,7 +138,9 @@ def amenity_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = (counts.select("node", F.concat(F.lit("s:"), text.snake_key(nodes)).alias("link"))
              .unionByName(counts.select("node", F.concat(F.lit("l:"), F.lower(trim_ws(nodes)))
                                         .alias("link"))))
-    labels = _label_components(spark, edges)
+    labels = connected_components(edges.select(F.concat(F.lit("n:"), "node").alias("a"), F.col("link").alias("b")))
+    labels = labels.where(F.col("node").startswith("n:")).select(
+        F.expr("substring(node, 3)").alias("node"), F.col("component").alias("label"))
     comp = labels.join(counts, "node")
     summary = (comp.groupBy("label")
                .agg(F.min_by("node", F.struct(-F.col("rows"), F.col("node"))).alias("canonical"),

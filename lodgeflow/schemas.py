@@ -70,7 +70,6 @@ LISTING_RECORD_SCHEMA = T.StructType([
         T.StructField("chainName", T.StringType()),
     ])),
     T.StructField("country", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 OFFER_UNITS_SCHEMA = T.StructType([

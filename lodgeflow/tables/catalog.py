@@ -52,6 +52,18 @@ def recreate_table(spark: SparkSession, name: str, columns_ddl: str, location: s
               f"LOCATION '{location}'{props}")
 
 
+def save_table(spark: SparkSession, df: DataFrame, name: str, location: str) -> None:
+    """Write ``df`` to ``location`` and make it the table ``name``, in place of any before.
+
+    The rows are complete before the name points to them.
+    """
+    _check_name(name)
+    df.write.mode("errorifexists").parquet(location)
+    drop_external_table(spark, name)
+    location = location.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+
+
 def table_columns(spark: SparkSession, name: str) -> list[str]:
     return spark.table(_check_name(name)).columns
 

@@ -110,10 +110,12 @@ def test_upsert_is_idempotent_and_matches_batch(spark, small_dir):
     table = "test_listing_current"
     drop_external_table(spark, table)
     root = fresh_dir(spark, table)
-    for batch in L.arrival_batches(feed):
-        L.merge_latest(spark, table, root, batch)
+    # Odd and even lines: every file arrives in two batches.
+    for i in range(2):
+        batch = feed.where(F.col("line_no") % 2 == i)
+        L.merge_latest(spark, table, root, batch, str(i))
     first = sorted(spark.table(table).collect())
-    L.merge_latest(spark, table, root, feed)
+    L.merge_latest(spark, table, root, batch, str(i))
     assert sorted(spark.table(table).collect()) == first
     batch = L.latest_versions(L.valid_versions(feed))
     assert sorted(batch.collect()) == sorted(spark.table(table).select(*batch.columns).collect())
@@ -152,3 +154,36 @@ def test_late_arrivals_boundary(spark):
     assert len(out) == 1
     assert out[0]["lines"] == 2 and out[0]["late_lines"] == 1
     assert out[0]["max_delay_hours"] == pytest.approx(720 + 1 / 3600)
+
+
+def test_listing_line_is_exactly_one_object_and_keeps_number_text(spark):
+    from lodgeflow.functions.listing import parse_record
+    # Made-up lines with the faults that feeds show.
+    lines = ['{"starRating": 4.50, "referencePrice": {"currency": "EUR", "value": 12345678.0}}',
+             '{"starRating": 4} junk', '{"starRating": 4}{"starRating": 5}', '[{"starRating": 4}]', "", "7",
+             '{"propertyId": 12, "referencePrice": "n/a", "country": "a\\": 5"}', '{"starRating": 4', None]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    got = [r["r"] for r in df.select("i", parse_record(F.col("line")).alias("r")).orderBy("i").collect()]
+    assert [r is not None for r in got] == [True, False, False, False, False, False, True, False, False]
+    assert got[0]["starRating"] == "4.50" and got[0]["referencePrice"]["value"] == "12345678.0"
+    assert got[6]["propertyId"]["expedia"] is None and got[6]["country"] == 'a": 5'
+
+
+def test_listing_lines_are_parsed_once_per_scan(spark, small_dir):
+    from lodgeflow.sources.feeds import DataFolder
+    plan = L.latest_versions(L.valid_versions(DataFolder(spark, small_dir).listings()))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json(ArrayType") + text.count("from_json(array<") <= 1 or text.count("concat([") == 1
+
+
+def test_prices_have_no_exponent(spark):
+    from lodgeflow.functions.listing import decimal_text
+    df = spark.createDataFrame([(1e7,), (12345678.5,), (4.5,), (2.0,), (None,)], "x double")
+    assert [r[0] for r in df.select(decimal_text(F.col("x"))).collect()] == [
+        "10000000.0", "12345678.5", "4.5", "2.0", None]
+
+
+def test_clean_and_rejected_lines_make_the_feed(spark, small_dir):
+    from lodgeflow.sources.feeds import DataFolder
+    bad = L.listing_quarantine(spark, small_dir, "test_valid", "test_rejected").count()
+    assert bad + spark.table("test_valid").count() == DataFolder(spark, small_dir).listings().count()

@@ -138,3 +138,17 @@ def test_language_coverage_matches_python(spark, small_dir):
     for k, (u, n, avg) in expected.items():
         assert got[k][:2] == (u, n)
         assert (got[k][2] is None) if avg is None else abs(got[k][2] - avg) < 1e-9
+
+
+def test_units_with_anything_after_the_root_are_malformed(spark):
+    from pyspark.sql import functions as F
+
+    from lodgeflow.functions import offers as ofx
+    texts = ['<unit id="-3"><amenities/></unit>', '<unit id="1"/>', '<unit id="1"></unit> junk',
+             '<unit id="1"></unit><unit id="2"></unit>', '<unit id="5"><title><text><![CDATA[</unit>]]></text></title></unit>\n',
+             '<unit id="1"><title>']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
+    u = ofx.parse_unit(F.col("x"))
+    got = df.select("i", F.coalesce(ofx.is_well_formed(u), F.lit(False)), ofx.unit_id(u)).orderBy("i").collect()
+    assert [r[1] for r in got] == [True, True, False, False, True, False]
+    assert [r[2] for r in got][:2] == [-3, 1] and got[4][2] == 5

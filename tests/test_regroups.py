@@ -54,3 +54,18 @@ def test_nested_regroup_matches_python(spark, small_dir):
         if None in themes[k]:
             want_t = [None] + want_t
         assert [None if t is None else list(t) for t in got[k]["theme_arrays"]] == want_t
+
+
+def test_join_form_agrees_with_inlined_form_after_a_shuffle(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from lodgeflow.operators.categories import categorize_keys, mapping_last
+    from lodgeflow.operators.sets import property_key_sets
+    from lodgeflow.sources.feeds import DataFolder
+    d = DataFolder(spark, small_dir)
+    keys = property_key_sets(d.amenities())
+    column = next(n for n, kind in keys.dtypes if kind == "array<string>")
+    last = mapping_last(d.mapping())
+    forms = [categorize_keys(keys, column, "c", last, max_entries=n) for n in (50_000, 1)]
+    rows = [sorted(f.select(F.to_json(F.struct("*"))).collect()) for f in forms]
+    assert rows[0] and rows[0] == rows[1]
