@@ -3,13 +3,13 @@
 The tokenizer file is read once on the Spark driver and broadcast, so executors
 need no copy of it.  Texts go to the ``tokenizers`` library in two ways:
 
-* A text of up to ``CHUNK_CHARS`` is cut where white space follows another
-  character.  The split pattern of byte-level BPE always ends a piece there and
-  nothing before that place changes what follows, so the pieces can be encoded
-  apart, and each distinct piece only once.
+* A text of up to ``CHUNK_CHARS`` is cut before each space that another
+  character than white space follows.  The split pattern of byte-level BPE always
+  starts a piece there, so the parts can be encoded apart, and each distinct part
+  only once.  Texts with other spaces are encoded as a whole.
 * A longer text is encoded in overlapping chunks with offsets.  Neighbouring
-  chunks are spliced at the last such place inside their overlap at which both
-  encodings start a token.  If the overlap has none, it is widened, in the end
+  chunks are spliced at the last place inside their overlap where white space
+  follows another character and both encodings start a token.  If the overlap has none, it is widened, in the end
   to the whole left chunk, which then grows.  Memory is bounded by the chunk,
   unless a text has no white space at all.
 """
@@ -31,13 +31,16 @@ from tokenizers import Tokenizer
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
-# Distinct pieces a worker remembers, and the longest of them.
-MEMORY_PIECES = 300_000
+# Distinct words a worker remembers, and the longest of them.
+MEMORY_WORDS = 500_000
 MEMORY_CHARS = 64
+WORDS_AT_ONCE = 8192
 
+# How byte-level vocabularies write a space.
+_SPACE_SIGN = "\u0120"
 # White space as the split pattern of byte-level BPE understands it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_SPACES = frozenset(re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001)))))
 _BREAK = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
 
@@ -58,7 +61,7 @@ def loaded_tokenizer(text: str) -> PieceTokenizer:
 
 
 class PieceTokenizer:
-    """Encodes texts to little-endian 32-bit ids, remembering frequent pieces."""
+    """Encodes texts to little-endian 32-bit ids, remembering words."""
 
     def __init__(self, text: str):
         settings = json.loads(text)
@@ -69,24 +72,47 @@ class PieceTokenizer:
         self.library = Tokenizer.from_str(text)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.special = tuple(t["content"] for t in settings.get("added_tokens") or [])
+        self.opens = np.zeros(self.library.get_vocab_size(), bool)
+        self.opens[[i for token, i in self.library.get_vocab().items() if token.startswith(_SPACE_SIGN)]] = True
+        self.known: dict[str, bytes] = {}  # ids of each word with a space before it
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, four bytes an id."""
-        pieces = [_PIECE.findall(t) if len(t) <= CHUNK_CHARS else [] for t in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(e.ids, "<u4").tobytes() for e in found]))
-        encoded = [b"".join(map(self.known.__getitem__, parts)) if len(text) <= CHUNK_CHARS else
-                   b"".join(ids.tobytes() for ids in self.spliced(text))
-                   for text, parts in zip(texts, pieces)]
-        if len(self.known) > MEMORY_PIECES:
+        words = [t.split(" ") if len(t) <= CHUNK_CHARS else [""] for t in texts]
+        heads = [self._ids(e) for e in self.library.encode_batch_fast(
+            [w.pop(0) for w in words], add_special_tokens=False)]
+        new = set().union(*words).difference(self.known)
+        odd = {w for w in new if not w or w[0] in _SPACES or w.startswith(self.special)}
+        self._learn(list(new - odd))
+        encoded = []
+        for text, head, rest in zip(texts, heads, words):
+            if len(text) > CHUNK_CHARS:
+                encoded.append(b"".join(ids.tobytes() for ids in self.spliced(text)))
+            elif odd and not odd.isdisjoint(rest):
+                encoded.append(self._ids(self.library.encode(text, add_special_tokens=False)))
+            else:
+                encoded.append(head + b"".join(map(self.known.__getitem__, rest)))
+        if len(self.known) > MEMORY_WORDS:
             self.known.clear()
-        for piece in new:
-            if len(piece) > MEMORY_CHARS:
-                self.known.pop(piece, None)
+        for word in new - odd:
+            if len(word) > MEMORY_CHARS:
+                self.known.pop(word, None)
         return encoded
 
+    def _ids(self, encoded) -> bytes:
+        return np.array(encoded.ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words side by side.  Only a word's first token starts with a space."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            found = self.library.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            self.known.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+
     def spliced(self, text: str, chunk: int = CHUNK_CHARS,
                 overlap: int = OVERLAP_CHARS) -> Iterator[np.ndarray]:
         """The ids of a long text, part by part, from overlapping chunks."""
