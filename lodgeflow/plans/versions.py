@@ -22,7 +22,9 @@ from lodgeflow.plans.property_amenities import (PROPERTY_COLUMNS, PROPERTY_TABLE
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources import files
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, read_table, recreate_table
+from lodgeflow.operators.countries import broadcast_if_small
+from lodgeflow.tables.attempts import ATTEMPT, publish, stage_rows, visible_rows
+from lodgeflow.tables.catalog import read_table, recreate_table
 
 LOADS_DDL = "load_id int, operation string"
 APPEND, OVERWRITE = "append", "overwrite"
@@ -32,23 +34,27 @@ QUARTERLY_PLAN = [(1, APPEND), (2, APPEND), (3, OVERWRITE), (4, APPEND)]
 
 def create_versioned_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the load-partitioned data table and its loads table."""
-    recreate_table(spark, table, PROPERTY_TABLE_DDL + ", load_id int", f"{location}/data",
-                   ["country_code", "load_id"])
-    recreate_table(spark, f"{table}_loads", LOADS_DDL, f"{location}/loads")
+    recreate_table(spark, table, f"{PROPERTY_TABLE_DDL}, load_id int, {ATTEMPT} string",
+                   f"{location}/data", ["country_code", "load_id", ATTEMPT])
+    recreate_table(spark, f"{table}_loads", f"{LOADS_DDL}, {ATTEMPT} string", f"{location}/loads")
 
 
 def write_load(spark: SparkSession, table: str, rows: DataFrame, load_id: int,
                operation: str) -> None:
-    """Record one load: its rows under ``load_id`` and its operation."""
+    """Record one load: its rows under ``load_id`` and its operation.
+
+    The rows are visible once the load is recorded; a load that was interrupted
+    before can be written again.
+    """
     if operation not in (APPEND, OVERWRITE):
         raise ValueError(f"unknown load operation {operation!r}")
     known = read_table(spark, f"{table}_loads").where(F.col("load_id") >= load_id).limit(1)
     if known.count():
         raise ValueError(f"load ids must increase; {load_id} is not after the last load")
-    append_table(spark, rows.withColumn("load_id", F.lit(load_id)), table,
-                 ["country_code", "load_id"])
+    attempt = stage_rows(spark, rows.withColumn("load_id", F.lit(load_id)), table,
+                         ["country_code", "load_id"])
     loads = spark.createDataFrame([(load_id, operation)], LOADS_DDL)
-    append_table(spark, loads, f"{table}_loads")
+    publish(spark, loads, f"{table}_loads", attempt)
 
 
 def visible_range(spark: SparkSession, table: str, version: int) -> tuple[int, int]:
@@ -67,13 +73,14 @@ def visible_range(spark: SparkSession, table: str, version: int) -> tuple[int, i
 def read_as_of(spark: SparkSession, table: str, version: int) -> DataFrame:
     """The rows visible after load ``version``."""
     lo, hi = visible_range(spark, table, version)
-    return read_table(spark, table).where(F.col("load_id").between(lo, hi))
+    return visible_rows(spark, table, f"{table}_loads").where(F.col("load_id").between(lo, hi))
 
 
 def table_history(spark: SparkSession, table: str) -> DataFrame:
     """One row per load: operation, rows written and rows visible right after it."""
     loads = read_table(spark, f"{table}_loads")
-    written = read_table(spark, table).groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+    written = (visible_rows(spark, table, f"{table}_loads")
+               .groupBy("load_id").agg(F.count(F.lit(1)).alias("n")))
     return _history(loads, written)
 
 
@@ -143,19 +150,34 @@ INCREMENTAL_DDL = ("property_id string, source_file string, themes string, "
                    "country_code string")
 
 
+def create_incremental_table(spark: SparkSession, table: str, location: str) -> None:
+    """Create the table of categorised rows and the ledger of the files it holds."""
+    recreate_table(spark, table, f"{INCREMENTAL_DDL}, {ATTEMPT} string", f"{location}/data",
+                   ["country_code", ATTEMPT])
+    recreate_table(spark, f"{table}_files", f"source_file string, {ATTEMPT} string",
+                   f"{location}/files")
+
+
 def load_new_files(spark: SparkSession, table: str, feed: DataFrame, mapping: DataFrame,
                    country_codes: DataFrame) -> None:
     """Append the categorised rows of every source file the table does not hold yet.
 
-    The table's own ``source_file`` column is the record of loaded files, so the
-    record and the data are committed together by one write: a failed run
-    leaves no file half-loaded (Spark's commit protocol publishes a job's
-    files only at job commit) and a re-run skips files already present.
+    Files enter the ledger in one step, after all of their rows are written and
+    together with what makes these visible.  An interrupted run therefore shows
+    no row, and the next one loads its files again.
     """
-    done = read_table(spark, table).select("source_file").distinct()
-    todo = feed.join(done, "source_file", "left_anti")
+    done = broadcast_if_small(read_table(spark, f"{table}_files")
+                              .select(F.col("source_file").alias("_done")))
+    todo = feed.join(done, F.col("source_file").eqNullSafe(F.col("_done")), "left_anti")
     rows = property_amenity_rows(todo, mapping, country_codes, keep=["source_file"])
-    append_table(spark, rows, table, ["country_code"])
+    attempt = stage_rows(spark, rows, table, ["country_code"])
+    staged = read_table(spark, table).where(F.col(ATTEMPT) == attempt)
+    publish(spark, staged.select("source_file").distinct(), f"{table}_files", attempt)
+
+
+def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of all files that were loaded completely."""
+    return visible_rows(spark, table, f"{table}_files").select(*INCREMENTAL_COLUMNS)
 
 
 def property_amenities_incremental(spark: SparkSession, data_dir: str,
@@ -163,7 +185,7 @@ def property_amenities_incremental(spark: SparkSession, data_dir: str,
     """Load the files of the first half-year, then all files, then run again: the
     second run adds only the later files and the third adds nothing."""
     d = DataFolder(spark, data_dir)
-    recreate_table(spark, table, INCREMENTAL_DDL, fresh_dir(spark, table), ["country_code"])
+    create_incremental_table(spark, table, fresh_dir(spark, table))
     feed = d.amenities()
     cut = F.lit("2024-07-01 00:00:00").cast("timestamp_ntz")
     early_files = (feed.groupBy("source_file").agg(F.max("received_at").alias("_last"))
@@ -171,7 +193,7 @@ def property_amenities_incremental(spark: SparkSession, data_dir: str,
     first_half = feed.join(early_files, "source_file", "left_semi")
     for part in (first_half, feed, feed):
         load_new_files(spark, table, part, d.mapping(), d.legacy_country_codes())
-    return read_table(spark, table).select(*INCREMENTAL_COLUMNS)
+    return loaded_rows(spark, table)
 
 
 PROPERTY_TABLE_HISTORY_SQL = """

@@ -1,0 +1,39 @@
+"""Loads that show all of their rows or none.
+
+Spark publishes the files of a write one after the other, so a run that dies
+then leaves part of its rows behind.  Here every run stamps its rows with an
+``attempt`` of its own, a partition column, and lists the attempt in a ledger
+table once all rows are there.  A ledger entry is a single file and so appears
+at once.  Readers see the rows of listed attempts only; a run that is repeated
+makes a new attempt, and what the broken one left stays hidden.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lodgeflow.operators.countries import broadcast_if_small
+from lodgeflow.tables.catalog import append_table, read_table
+
+ATTEMPT = "attempt"
+
+
+def stage_rows(spark: SparkSession, rows: DataFrame, table: str, partition_by: list[str]) -> str:
+    """Append rows that nobody sees yet; returns their attempt."""
+    attempt = uuid.uuid4().hex
+    append_table(spark, rows.withColumn(ATTEMPT, F.lit(attempt)), table, [*partition_by, ATTEMPT])
+    return attempt
+
+
+def publish(spark: SparkSession, entries: DataFrame, ledger: str, attempt: str) -> None:
+    """List an attempt with its ledger entries, which makes its rows visible."""
+    append_table(spark, entries.withColumn(ATTEMPT, F.lit(attempt)).coalesce(1), ledger)
+
+
+def visible_rows(spark: SparkSession, table: str, ledger: str) -> DataFrame:
+    """The table's rows of all listed attempts."""
+    listed = broadcast_if_small(read_table(spark, ledger).select(ATTEMPT).distinct())
+    return read_table(spark, table).join(listed, ATTEMPT, "left_semi").drop(ATTEMPT)

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from lodgeflow.plans import offers, property_state, versions
 from lodgeflow.plans.property_amenities import PROPERTY_COLUMNS
 from lodgeflow.schemas import OFFER_UNITS_SCHEMA
+from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
 
+PROPERTY_ROW = ("property_id string, themes string, amenities array<string>, amenities_count int, "
+                "categories array<string>, country_code string")
+
 
 def _rows(df, cols):
     return sorted(tuple(json.dumps(r[c], default=str) for c in cols) for r in df.collect())
@@ -75,6 +79,37 @@ def test_incremental_load_equals_full_load(spark, small_dir):
     assert _rows(out, cols) == _rows(want, cols)
 
 
+def _stop(*args):
+    raise RuntimeError("stopped between the rows and their record")
+
+
+def test_interrupted_incremental_load_shows_nothing_and_can_run_again(spark, small_dir, monkeypatch):
+    d = DataFolder(spark, small_dir)
+    table = "test_interrupted_files"
+    versions.create_incremental_table(spark, table, fresh_dir(spark, table))
+    load = (spark, table, d.amenities(), d.mapping(), d.legacy_country_codes())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, "publish", _stop)
+        versions.load_new_files(*load)
+    assert not spark.table(table).isEmpty() and versions.loaded_rows(spark, table).isEmpty()
+    for _ in range(2):
+        versions.load_new_files(*load)
+        assert versions.loaded_rows(spark, table).count() == d.amenities().count()
+
+
+def test_interrupted_versioned_load_can_be_written_again(spark, monkeypatch):
+    table = "test_interrupted_versions"
+    versions.create_versioned_table(spark, table, fresh_dir(spark, table))
+    rows = spark.createDataFrame([("1", "", ["pool"], 1, ["Other"], "FR")], PROPERTY_ROW).select(
+        *PROPERTY_COLUMNS)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(versions, "publish", _stop)
+        versions.write_load(spark, table, rows, 1, "append")
+    versions.write_load(spark, table, rows, 1, "append")
+    assert versions.read_as_of(spark, table, 1).count() == 1
+    assert [r["rows_written"] for r in versions.table_history(spark, table).collect()] == [1]
+
+
 def test_snapshot_is_idempotent_and_latest(spark, small_dir):
     out = property_state.property_amenities_latest(spark, small_dir, table="test_snapshot")
     feed = DataFolder(spark, small_dir).amenities()
