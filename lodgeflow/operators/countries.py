@@ -7,19 +7,23 @@ the skew of a dominant country.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.categories import literal_lookup
 
-# Largest dimension that is broadcast to every executor.
+# Largest frame that is broadcast to every executor, in rows and in bytes of JSON text.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it is small in rows and in bytes, else ``df`` unchanged."""
+    width = F.octet_length(F.to_json(F.struct("*")))
+    rows, size = (df.select(width.alias("width")).limit(max_rows + 1)
+                  .agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0))).first())
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def join_country_code(df: DataFrame, codes: DataFrame, country_col: str = "country",
@@ -34,9 +38,13 @@ def join_country_code(df: DataFrame, codes: DataFrame, country_col: str = "count
     return joined.drop("_lf_country")
 
 
-def lookup_country_code(country: Column, codes: DataFrame) -> Column:
-    """The same enrichment as an in-row map lookup, with no join at all."""
-    lookup = literal_lookup(codes, "country", "country_code")
+def lookup_country_code(df: DataFrame, codes: DataFrame, country_col: str = "country",
+                        out_col: str = "country_code", **limits: int) -> DataFrame:
+    """The same enrichment as an in-row map lookup, with no join at all.
+
+    Codes too many to stand in the plan (``max_entries``) are joined instead.
+    """
+    lookup = literal_lookup(codes, "country", "country_code", **limits)
     if lookup is None:
-        raise ValueError("country lookup too large to inline; use join_country_code")
-    return lookup.get(country)
+        return join_country_code(df, codes, country_col, out_col)
+    return df.withColumn(out_col, lookup.get(F.col(country_col)))

@@ -8,7 +8,8 @@ import json
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.categories import mapping_values
-from lodgeflow.operators.countries import join_country_code, lookup_country_code
+from lodgeflow.operators.countries import (broadcast_if_small, join_country_code,
+                                            lookup_country_code)
 from lodgeflow.plans.property_amenities import property_amenity_rows
 from lodgeflow.schemas import AMENITY_RECORD_SCHEMA, OFFER_UNIT_SCHEMA
 from lodgeflow.sources import files
@@ -77,7 +78,18 @@ def test_country_code_join_and_map_forms_agree(spark, small_dir):
     d = DataFolder(spark, small_dir)
     feed = d.amenities().select("source_file", "country")
     joined = join_country_code(feed, d.country_codes())
-    mapped = feed.withColumn("country_code", lookup_country_code(F.col("country"),
-                                                                 d.country_codes()))
-    assert joined.count() == feed.count()
-    assert sorted(map(repr, joined.collect())) == sorted(map(repr, mapped.collect()))
+    want = sorted(map(repr, joined.collect()))
+    assert len(want) == feed.count()
+    for limits in ({}, {"max_entries": 1}):
+        mapped = lookup_country_code(feed, d.country_codes(), **limits)
+        assert sorted(map(repr, mapped.collect())) == want
+
+
+def test_only_frames_small_in_rows_and_bytes_are_broadcast(spark):
+    df = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"))
+
+    def hinted(**limits):
+        return "broadcast" in broadcast_if_small(df, **limits)._jdf.queryExecution().analyzed().toString()
+
+    assert hinted()
+    assert not hinted(max_rows=99) and not hinted(max_bytes=50_000)
