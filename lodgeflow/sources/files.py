@@ -60,6 +60,6 @@ def scan_category_mapping_json(spark: SparkSession, path: str) -> DataFrame:
     ``(amenity, categories_json)`` rows on the executors, the same shape as the
     mapping table, so the mapping never passes through the Spark driver.
     """
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     pairs = text.select(F.explode(F.from_json("value", "map<string,variant>")).alias("amenity", "v"))
     return pairs.select("amenity", F.to_json("v").alias("categories_json"))

@@ -41,7 +41,7 @@ def test_multiline_json_object_and_array(spark, tmp_path):
 def test_mapping_object_file(spark, tmp_path):
     # A small mapping object made up for the test.
     obj = {"tv": "Entertainment", "oven": ["Kitchen", "Appliances"], "garden": []}
-    (tmp_path / "mapping.json").write_text(json.dumps(obj))
+    (tmp_path / "mapping.json").write_text(json.dumps(obj, indent=2))
     rows = mapping_values(files.scan_category_mapping_json(spark, str(tmp_path / "mapping.json")))
     got = {r["amenity"]: r["categories"] for r in rows.collect()}
     assert got == {"tv": ["Entertainment"], "oven": ["Kitchen", "Appliances"], "garden": []}
