@@ -20,7 +20,7 @@ from lodgeflow.operators.countries import join_country_code
 from lodgeflow.plans import sql_parts
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, read_table, recreate_table
+from lodgeflow.tables.catalog import append_table, overwrite_table, read_table, recreate_table
 
 PROPERTY_TABLE_DDL = ("property_id string, themes string, amenities array<string>, "
                       "amenities_count int, categories array<string>, country_code string")
@@ -98,3 +98,14 @@ def property_amenities_load(spark: SparkSession, data_dir: str,
     rows = property_amenities(spark, data_dir)
     out = load_property_amenities(spark, rows, table, fresh_dir(spark, table))
     return out.select(*PROPERTY_COLUMNS)
+
+
+def property_amenities_refresh(spark: SparkSession, data_dir: str,
+                               table: str = "property_amenities_current") -> DataFrame:
+    """Load the records received before July 2024, then replace all rows by the whole feed's."""
+    d = DataFolder(spark, data_dir)
+    early = d.amenities().where(F.col("received_at") < F.lit("2024-07-01").cast("timestamp_ntz"))
+    load_property_amenities(spark, property_amenity_rows(early, d.mapping(), d.legacy_country_codes()),
+                            table, fresh_dir(spark, table))
+    overwrite_table(spark, property_amenities(spark, data_dir), table, ["country_code"])
+    return read_table(spark, table).select(*PROPERTY_COLUMNS)

@@ -13,6 +13,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -89,12 +90,18 @@ def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
                     partition_by: list[str] | None = None) -> None:
     """Replace all of the table's rows, keeping its definition, location and
     partitioning.  Rows go in by the table's column order, after selecting the
-    table's columns by name; partition columns are written dynamically."""
+    table's columns by name.  Partitions without new rows are emptied too, also
+    where the session is set to overwrite only those that get rows."""
     cols = table_columns(spark, name)
     out = df.select(*cols)
     if partition_by:
         out = out.hint("rebalance", *partition_by)
-    out.write.insertInto(name, overwrite=True)
+    before = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "static")
+    try:
+        out.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, before)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
