@@ -9,8 +9,10 @@ not with the square of a group.  Candidates are confirmed on the full sets.
 
 A star can miss a link between two members when its centre resembles neither
 enough.  So buckets that still hold more than one component elect new centres,
-round after round, until ``QUIET_ROUNDS`` rounds in a row link nothing new.  No bucket is capped and no
-candidate dropped.
+round after round, until ``QUIET_ROUNDS`` rounds in a row link nothing new.  The
+first round looks at ``FIRST_BANDS`` bands only: they join most of every large
+group, whose members then need no test in the other bands.  No bucket is capped
+and no candidate dropped.
 
 Documents with equal sets are one node from the start; groups of exact copies
 never make pairs.
@@ -35,6 +37,7 @@ from lodgeflow.session import written
 BANDS = 60
 ROWS = 8
 BINS = BANDS * ROWS
+FIRST_BANDS = 6
 QUIET_ROUNDS = 2
 _PROBES = np.random.default_rng(5).integers(0, BINS, (BINS, 4096), dtype=np.int16)
 _BAND_STEPS = np.random.default_rng(13).integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
@@ -148,10 +151,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(bucket, node)`` of the buckets that hold more than one distinct set."""
+    """``(bucket, band, node)`` of the buckets that hold more than one distinct set."""
     distinct = sketches.where(F.col("node").isNotNull()).dropDuplicates(["node"])
     rows = distinct.select("node", F.posexplode("buckets").alias("band", "bucket")).select(
-        "node", F.xxhash64("band", "bucket").alias("bucket"))
+        "node", "band", F.xxhash64("band", "bucket").alias("bucket"))
     shared = (rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
               .where("low < high").select("bucket"))
     return written(rows.join(shared, "bucket"), "buckets")
@@ -174,17 +177,19 @@ def _linked_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
     components = spark.createDataFrame([], "node long, component long")
     tested = links
     turn = quiet = 0
-    while True:
-        pairs = written(_star_pairs(buckets, components, turn).join(
+    while quiet < QUIET_ROUNDS:
+        seen = buckets if turn else buckets.where(F.col("band") < FIRST_BANDS)
+        pairs = written(_star_pairs(seen, components, turn).join(
             tested, ["a", "b"], "left_anti"), "pairs")
         found = written(_confirmed(pairs, sets, percent), "links")
-        tested, turn = tested.union(pairs), turn + 1
-        quiet = quiet + 1 if found.isEmpty() else 0
-        if quiet == QUIET_ROUNDS:
-            return components
-        if not quiet:
-            links = links.union(found)
+        tested = tested.union(pairs)
+        if not found.isEmpty():
+            links, quiet = links.union(found), 0
             components = connected_components(links)
+        elif turn:
+            quiet += 1
+        turn += 1
+    return components
 
 
 def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
@@ -195,17 +200,14 @@ def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFra
     """
     members = buckets.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    salt = F.xxhash64("bucket", F.lit(turn))
+    salted = F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(turn)))
     centres = (members.groupBy("bucket")
                .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                    F.min(F.col("node").bitwiseXOR(salt)).alias("salted"))
+                    F.min(salted).alias("salted"), F.min_by("component", salted).alias("centre_component"))
                .where("low < high")
-               .select("bucket", F.col("salted").bitwiseXOR(salt).alias("centre")))
-    pairs = (members.join(centres, "bucket").where("node != centre")
-             .select("node", "component", "centre").distinct())
-    known = components.select(F.col("node").alias("centre"), F.col("component").alias("other"))
-    return (pairs.join(known, "centre", "left")
-            .where(F.col("component") != F.coalesce("other", "centre"))
+               .select("bucket", "centre_component",
+                       F.col("salted").bitwiseXOR(F.xxhash64("bucket", F.lit(turn))).alias("centre")))
+    return (members.join(centres, "bucket").where("component != centre_component")
             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
             .distinct())
 
