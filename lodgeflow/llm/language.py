@@ -43,6 +43,8 @@ LEARNING_RATE = 0.15
 # with the block but counted in the neighbouring one.
 BLOCK_WORDS = 256
 MARGIN_WORDS = 16
+# Features are made for this many bytes at a time, which bounds memory for texts of any length.
+PIECE_BYTES = 1 << 17
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -70,7 +72,8 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     codes = np.where(letter, data, 0).astype(np.uint64) + np.uint64(1)
     padded = np.concatenate((codes, np.ones(3, np.uint64)))
     two = padded[:-1] * _BASE + padded[1:]
-    three = two[:-1] * _BASE + padded[2:]
+    third = np.where(padded[1:-1] == 1, padded[1:-1], padded[2:])  # never a letter of the next word
+    three = two[:-1] * _BASE + third
     word_of = np.cumsum(edge[:-1] == 1) - 1
     inside = np.flatnonzero(letter)
     lengths = ends - starts
@@ -103,6 +106,20 @@ def emissions(model: LanguageModel, features: np.ndarray, first: np.ndarray) ->
     return total / np.sqrt(np.diff(first))[:, None]
 
 
+def word_scores(model: LanguageModel, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(emissions, starts)`` of all words, made piece by piece; pieces end between words."""
+    gaps = np.flatnonzero(~_LETTER[data])
+    scores, places, at = [np.zeros((0, len(model.languages)))], [np.zeros(0, np.int64)], 0
+    while at < len(data):
+        gap = np.searchsorted(gaps, at + PIECE_BYTES)
+        end = int(gaps[gap]) if gap < len(gaps) else len(data)
+        features, first, starts = word_features(data[at:end])
+        scores.append(emissions(model, features, first))
+        places.append(starts + at)
+        at = end
+    return np.concatenate(scores), np.concatenate(places)
+
+
 def marginals(scores: np.ndarray, transitions: np.ndarray,
               count_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Forward-backward over equally long sequences.
@@ -177,11 +194,10 @@ def document_scores(model: LanguageModel, texts: list[str | None]) -> np.ndarray
     n = len(model.languages)
     out = np.zeros((len(texts), n))
     for start, data, bounds in grouped([t.lower() if t else "" for t in texts]):
-        features, first, starts = word_features(data)
+        scores, starts = word_scores(model, data)
         if not len(starts):
             continue
-        found = _labelled(emissions(model, features, first), model.transitions,
-                          np.searchsorted(starts, bounds))
+        found = _labelled(scores, model.transitions, np.searchsorted(starts, bounds))
         counts = np.diff(np.searchsorted(starts, bounds))
         owners = np.repeat(np.arange(len(counts)), counts)
         for k in range(n):

@@ -191,3 +191,14 @@ def test_other_kinds_of_tokenizers_are_refused(spark, tmp_path):
         json.dump(settings, file)
     with pytest.raises(ValueError):
         tokens.broadcast_tokenizer(spark, path)
+
+
+def test_language_scores_do_not_depend_on_neighbouring_or_long_texts():
+    short = [("the house is near the lake and very quiet " * 8, "en"),
+             ("das haus liegt am see und ist sehr ruhig " * 8, "de")]
+    model = language.fitted(short * 20)
+    texts = [text for text, _ in short] + [short[1][0] * 1000, "", None, "x" * 300_000]
+    together = language.document_scores(model, texts)
+    alone = np.vstack([language.document_scores(model, [text]) for text in texts])
+    assert np.allclose(together, alone, atol=1e-12)
+    assert [model.languages[k] for k in together[:3].argmax(axis=1)] == ["en", "de", "de"]
