@@ -29,6 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.batches import bound_batches
 from lodgeflow.llm.shingles import grouped, mix
 from lodgeflow.operators.countries import broadcast_if_small
 
@@ -193,7 +194,7 @@ def document_scores(model: LanguageModel, texts: list[str | None]) -> np.ndarray
     """Mean word probabilities of each text; all 0 for a text without words."""
     n = len(model.languages)
     out = np.zeros((len(texts), n))
-    for start, data, bounds in grouped([t.lower() if t else "" for t in texts]):
+    for start, data, bounds in grouped(t.lower() if t else "" for t in texts):
         scores, starts = word_scores(model, data)
         if not len(starts):
             continue
@@ -280,6 +281,7 @@ def identified(docs: DataFrame) -> DataFrame:
     rows every text is ``und``.  A row without ``doc_id`` is never learned from.
     Columns of these names are replaced; all others stay.
     """
+    bound_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     usable = (docs.where(~held_out & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()
                          & F.col("text").isNotNull()))

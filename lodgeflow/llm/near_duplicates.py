@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.llm.batches import bound_batches
 from lodgeflow.llm.shingles import mix, shingle_hashes, texts_words
 from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.countries import broadcast_if_small
@@ -135,6 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     only if its whole component lacks ids.  Rows that repeat a ``doc_id`` stand
     or fall together.  Other columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     sketches = written(document_sketches(docs, shingle_words), "sketches")
     buckets = _shared_buckets(sketches)
     sets = _sets_of(docs, sketches, buckets.select("node").distinct(), shingle_words)

@@ -8,7 +8,7 @@ running sums, so a whole batch of texts is hashed by a few array operations.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -71,7 +71,7 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def grouped(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def grouped(texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a batch of texts into groups of bounded size.
 
     Yields the index of the group's first text, the joined bytes (texts are

@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lodgeflow.llm.batches import bound_batches
+
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
 # Distinct words a worker remembers, and the longest of them.
@@ -52,6 +54,7 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     with open(path, encoding="utf-8") as file:
         text = file.read()
     loaded_tokenizer(text)
+    bound_batches(spark)
     return spark.sparkContext.broadcast(text)
 
 
