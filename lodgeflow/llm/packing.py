@@ -11,44 +11,47 @@ corpus.  A combination stays the fullest while its pieces last, so it is taken
 as often as they do; the plan has a few thousand entries at most.  Pieces then
 find their places in parallel: the n-th piece of a length goes where the plan
 puts the n-th piece of that length.
+
+Every piece carries its token ids.  They are written once and stay where they
+are: each task numbers its own pieces, and only counts are put in order.
 """
 
 from __future__ import annotations
 
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.running import with_running_total
 from lodgeflow.llm.tokens import (broadcast_tokenizer, default_tokenizer, in_groups,
                                   loaded_tokenizer)
+from lodgeflow.operators.countries import broadcast_if_small
 from lodgeflow.session import written
 
 CAPACITY = 1024
 END_ID = 2
-# Pieces of one length are numbered in at least so many parts, and in parts of about so many rows.
-LEAST_PARTS = 64
-PART_ROWS = 1_000_000
 
-_PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = CAPACITY,
                  end_id: int = END_ID) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32)``: the pieces of every document.
+    """``(doc_id, piece, start, length, ids, part, nth)``: the pieces of every document.
 
     A document is the ids of its text and ``end_id``; NULL text counts as empty.
+    ``ids`` holds a piece's token ids as little-endian 32-bit integers.  ``nth``
+    numbers the pieces of one length that one task (``part``) made, from 0.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded_tokenizer(tokenizer.value)
+        part, made = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             doc_ids, at = batch.column(0).to_pylist(), 0
             for texts in in_groups(batch.column(1).to_pylist()):
@@ -58,13 +61,14 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = CAPACITY
                     n = len(ids) // 4
                     first = (n - 1) % capacity + 1
                     bounds = [0, *range(first, n + 1, capacity)]
-                    rows += [(doc_ids[at], i, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                             for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
+                    for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+                        rows.append((doc_ids[at], i, a, b - a, ids[4 * a:4 * b], part, made[b - a]))
+                        made[b - a] += 1
                     at += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
-                     zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                     zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()))],
+                    names=["doc_id", "piece", "start", "length", "ids", "part", "nth"])
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
                        ).mapInArrow(cut, _PIECES)
@@ -124,13 +128,13 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> pd.DataFra
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Add ``rank``, the number of a piece among those of its length, from 0.
 
-    Each length is numbered in many parts, so a length that most pieces share
-    is no single task; only the counts of the parts are summed in order.
+    Only the number of pieces by length and part is summed in order.
     """
-    parts = max(LEAST_PARTS, pieces.count() // PART_ROWS)
-    split = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    return with_running_total(split, "length", "part", ["doc_id", "piece", "start", "ids_crc32"],
-                              F.lit(1), "rank").drop("part")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.groupBy("length", "part").count().select(
+        "length", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return (pieces.join(broadcast_if_small(before), ["length", "part"])
+            .withColumn("rank", F.col("before") + F.col("nth")))
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -153,13 +157,14 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                              "offset": offsets[row] + step % each[row] * length.to_numpy()})
 
     return (_numbered(pieces).withColumn("place", place("length", "rank"))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset"))
+            .select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset"))
 
 
 def packed_documents(docs: DataFrame, tokenizer: Broadcast, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its place in a training sequence.
 
-    Returns ``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``.
+    Returns ``(doc_id, piece, start, length, ids, sequence_id, offset)``; a sequence
+    is the ``ids`` of its pieces in the order of ``offset``.
     Rows without text are one end token; a NULL ``doc_id`` and repeated rows are
     packed like any other; an empty table gives no rows; other columns are ignored.
     """
@@ -167,6 +172,11 @@ def packed_documents(docs: DataFrame, tokenizer: Broadcast, capacity: int = CAPA
 
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Pack all ``documents`` into as few sequences of 1024 tokens as possible."""
+    """Pack all ``documents`` into as few sequences of 1024 tokens as possible.
+
+    Token ids are given as their checksum, ``ids_crc32``.
+    """
     tokenizer = broadcast_tokenizer(spark, tokenizer_path or default_tokenizer())
-    return packed_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)
+    places = packed_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer)
+    return places.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

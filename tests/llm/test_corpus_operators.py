@@ -85,6 +85,17 @@ def test_packing_places_every_piece_once(docs, tokenizer):
     assert sum(r["length"] for r in rows) == total and len(by_sequence) <= -(-total // 64) + 1
 
 
+def test_packed_pieces_hold_the_token_ids_of_their_documents(docs, tokenizer):
+    library = tokens.loaded_tokenizer(tokenizer.value).library
+    found = {}
+    for r in sorted(packing.packed_documents(docs, tokenizer, 64).collect(), key=lambda r: r["piece"]):
+        assert len(r["ids"]) == 4 * r["length"]
+        found.setdefault(r["doc_id"], []).extend(np.frombuffer(r["ids"], "<u4").tolist())
+    for r in docs.where("doc_id != 8").collect():
+        want = library.encode(r["text"] or "", add_special_tokens=False).ids
+        assert found[r["doc_id"]] == [*want, packing.END_ID]
+
+
 def test_fullest_combination_matches_brute_force():
     left = np.zeros(31, int)
     left[[7, 11, 13]] = [2, 1, 2]
