@@ -3,16 +3,16 @@
 Every document becomes its set of distinct word shingles.  One permutation
 hashes each shingle into one of ``BANDS * ROWS`` bins and keeps the smallest
 value per bin; an empty bin borrows from a bin that its own random sequence
-finds first (optimal densification).  Bands of bins are buckets.  In a bucket
-only edges to one centre are candidates, so their number grows with the rows,
-not with the square of a group.  Candidates are confirmed on the full sets.
+finds first (optimal densification).  Bands of bins are buckets, and documents
+that share a bucket are candidates.  Candidates are confirmed on the full sets.
 
-A star can miss a link between two members when its centre resembles neither
-enough.  So buckets that still hold more than one component elect new centres,
-round after round, until ``QUIET_ROUNDS`` rounds in a row link nothing new.  The
-first round looks at ``FIRST_BANDS`` bands only: they join most of every large
-group, whose members then need no test in the other bands.  No bucket is capped
-and no candidate dropped.
+First each member of a bucket is compared with one centre only, which joins most
+of every large group at a cost that grows with its rows.  ``FIRST_BANDS`` bands
+come before the others, so most members need no test in those.  Then all pairs
+that share a bucket and are not yet connected are tested.  A pair is left out
+only if it can't be similar enough: every set has a row of parity bits, and two
+sets differ in at least as many shingles as their parities differ in bits.  No
+bucket is capped.
 
 Documents with equal sets are one node from the start; groups of exact copies
 never make pairs.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.batches import bound_batches
@@ -39,7 +39,10 @@ BANDS = 60
 ROWS = 8
 BINS = BANDS * ROWS
 FIRST_BANDS = 6
-QUIET_ROUNDS = 2
+# Members of a bucket that one task compares with as many others.
+BLOCK_MEMBERS = 512
+# Parity bits of a set, in words of 64.
+PARITY_WORDS = 16
 _PROBES = np.random.default_rng(5).integers(0, BINS, (BINS, 4096), dtype=np.int16)
 _BAND_STEPS = np.random.default_rng(13).integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
 
@@ -73,6 +76,13 @@ def band_hashes(values: np.ndarray) -> np.ndarray:
     return mix((values.reshape(BANDS, ROWS) * _BAND_STEPS).sum(axis=1, dtype=np.uint64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``64 * PARITY_WORDS`` cells, whether an odd number of shingles falls into it."""
+    cells = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``(doc_id, n_shingles, node, buckets)`` per document.
 
@@ -100,7 +110,7 @@ def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(node, shingles)`` per document that has words."""
+    """``(node, shingles, n_shingles, parity)`` per document that has words."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, found = [], []
@@ -116,13 +126,15 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
                     nodes, found, size = [], [], 0
             yield _set_batch(nodes, found)
 
-    return docs.select("text").mapInArrow(sets, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(sets, "node long, shingles array<long>, n_shingles long, parity array<long>")
 
 
 def _set_batch(nodes: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-        names=["node", "shingles"])
+        [pa.array(nodes, pa.int64()), pa.array(found, pa.list_(pa.int64())),
+         pa.array([len(one) for one in found], pa.int64()),
+         pa.array([parity(one.view(np.uint64)) for one in found], pa.list_(pa.int64()))],
+        names=["node", "shingles", "n_shingles", "parity"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -177,31 +189,28 @@ def _linked_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
     spark = buckets.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    tested = links
-    turn = quiet = 0
-    while quiet < QUIET_ROUNDS:
-        seen = buckets if turn else buckets.where(F.col("band") < FIRST_BANDS)
-        pairs = written(_star_pairs(seen, components, turn).join(
-            tested, ["a", "b"], "left_anti"), "pairs")
-        found = written(_confirmed(pairs, sets, percent), "links")
-        tested = tested.union(pairs)
+    for candidates in (lambda: _star_pairs(buckets.where(F.col("band") < FIRST_BANDS), components, 0),
+                       lambda: _star_pairs(buckets, components, 1),
+                       lambda: _open_pairs(buckets, components, sets, percent)):
+        found = written(_confirmed(written(candidates(), "pairs"), sets, percent), "links")
         if not found.isEmpty():
-            links, quiet = links.union(found), 0
+            links = links.union(found)
             components = connected_components(links)
-        elif turn:
-            quiet += 1
-        turn += 1
     return components
 
 
+def _members(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """``buckets`` with each node's component, which is the node itself without a link."""
+    return buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:
     """Pairs of each member with its bucket's centre, where they are not yet connected.
 
     The centre is the smallest node after an exclusive or with a salt, which
     orders the members anew for every bucket and turn and can be undone.
     """
-    members = buckets.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    members = _members(buckets, components)
     salted = F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(turn)))
     centres = (members.groupBy("bucket")
                .agg(F.min("component").alias("low"), F.max("component").alias("high"),
@@ -214,6 +223,47 @@ def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFra
             .distinct())
 
 
+def _open_pairs(buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a bucket, are not yet connected and may be similar enough.
+
+    One side of every such pair is outside the bucket's largest component.  So
+    these few members meet all members, block by block.
+    """
+    members = _members(buckets, components)
+    mixed = (members.groupBy("bucket", "component").count()
+             .groupBy("bucket").agg(F.sum("count").alias("all"), F.max(F.struct("count", "component")).alias("main"))
+             .where(F.col("all") > F.col("main.count"))
+             .select("bucket", F.col("main.component").alias("main"),
+                     F.ceil((F.col("all") - F.col("main.count")) / BLOCK_MEMBERS).alias("few_blocks"),
+                     F.ceil(F.col("all") / BLOCK_MEMBERS).alias("all_blocks")))
+    members = written(members.join(mixed, "bucket").drop("band"), "open-buckets")
+    marks = sets.select("node", "n_shingles", "parity")
+
+    def block(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    few = (members.where("component != main").join(marks, "node")
+           .withColumn("few_block", block("few_blocks")).withColumn("all_block", each("all_blocks")))
+    others = (members.join(marks, "node")
+              .withColumn("all_block", block("all_blocks")).withColumn("few_block", each("few_blocks"))
+              .select("bucket", "few_block", "all_block", F.col("node").alias("other"),
+                      F.col("component").alias("other_component"), F.col("n_shingles").alias("other_shingles"),
+                      F.col("parity").alias("other_parity")))
+    differing = F.abs(F.col("n_shingles") - F.col("other_shingles"))
+    bits = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
+                for i in range(PARITY_WORDS)), F.lit(0))
+    # Sets of n shingles together that differ in d share (n - d) / 2 of (n + d) / 2.
+    possible = ((100 + percent) * F.greatest(differing, bits.cast("long"))
+                <= (100 - percent) * (F.col("n_shingles") + F.col("other_shingles")))
+    return (few.join(others, ["bucket", "few_block", "all_block"])
+            .where((F.col("component") != F.col("other_component"))
+                   & ((F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other"))) & possible)
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))

@@ -52,6 +52,25 @@ def test_near_duplicates_match_brute_force(docs):
     assert all(r["n_shingles"] == sizes[r["doc_id"]] for r in got)
 
 
+def test_every_link_of_a_large_family_counts(spark):
+    # Made-up variants of one text; many resemble only a few of the others.
+    rng, n, size = np.random.default_rng(5), 900, 300
+    sets = []
+    for i in range(n):
+        changed = set(rng.choice(size, int(size * rng.uniform(0.02, 0.16)), replace=False).tolist())
+        sets.append({f"v{i}x{k}" if k in changed else f"w{k}" for k in range(size)})
+    common = np.array([[f"w{k}" in one for k in range(size)] for one in sets], np.int64)
+    shared = common @ common.T
+    linked = 100 * shared >= 85 * (2 * size - shared)
+    np.fill_diagonal(linked, True)
+    want = np.arange(n)
+    while (lower := np.where(linked, want, n).min(axis=1)).tolist() != want.tolist():
+        want = lower
+    docs = spark.createDataFrame([(i, " ".join(sorted(one))) for i, one in enumerate(sets)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 1, 85).collect()}
+    assert [got[i] for i in range(n)] == want.tolist()
+
+
 def test_repeated_passages_are_found_inside_other_text(docs):
     got = {r["doc_id"]: r for r in repeated_passages.repeated_passages(docs).collect()}
     assert set(got) == {1, 2, 3, 5}
