@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.llm.language import UNDETERMINED, identified
 from lodgeflow.llm.mixing import complete_targets, numbered_sources, sized_documents, taken_words
-from lodgeflow.llm.near_duplicates import near_duplicates
+from lodgeflow.llm.near_duplicates import one_of_each
 from lodgeflow.llm.packing import packed_documents
 from lodgeflow.llm.secret_scan import redacted, with_secret_spans
 from lodgeflow.llm.tokens import broadcast_tokenizer, default_tokenizer
@@ -29,9 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: five-word shingles, similarity from 0.8."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("dropped"))
-    dropped = broadcast_if_small(written(dropped.distinct(), "dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    return one_of_each(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 
 
 def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, buckets)`` per document.
+    """``(doc_id, text_hash, n_shingles, node, buckets)`` per document.
 
     ``node`` is a 64-bit hash of the whole set, NULL without words.
     """
@@ -101,12 +101,12 @@ def document_sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
                 nodes.append(node_of(found))
                 buckets.append(band_hashes(signature(found)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(buckets, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "node", "buckets"])
+                names=["doc_id", "text_hash", "n_shingles", "node", "buckets"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketches, "doc_id long, n_shingles long, node long, buckets array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).mapInArrow(
+        sketches, "doc_id long, text_hash long, n_shingles long, node long, buckets array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -148,14 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     only if its whole component lacks ids.  Rows that repeat a ``doc_id`` stand
     or fall together.  Other columns are ignored.
     """
-    bound_batches(docs.sparkSession)
-    sketches = written(document_sketches(docs, shingle_words), "sketches")
-    buckets = _shared_buckets(sketches)
-    sets = _sets_of(docs, sketches, buckets.select("node").distinct(), shingle_words)
-    components = _linked_components(buckets, sets, percent)
-
-    nodes = sketches.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    nodes = _documents_components(docs, shingle_words, percent)
     first = nodes.where(F.col("node").isNotNull()).groupBy("component").agg(
         F.min("doc_id").alias("component_id"))
     component_id = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
@@ -164,6 +157,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.col("doc_id").eqNullSafe(component_id).alias("kept"))
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: exactly one row of each component.
+
+    Links are those of ``near_duplicates``.  The row with the smallest ``doc_id``
+    stays, one without it only if the whole component lacks ids.  Rows are told
+    apart by ``doc_id`` and text, so other texts under the same or no ``doc_id``
+    are judged by themselves, and of equal rows one stays.  Rows without words
+    all stay.
+    """
+    choice = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    rows = written(_documents_components(docs, shingle_words, percent).where(F.col("node").isNotNull())
+                   .groupBy("component", "doc_id", "text_hash").count(), "grouped-rows")
+    first = rows.groupBy("component").agg(F.min(choice).alias("first"))
+    chosen = choice.eqNullSafe(F.col("first"))
+    judged = written(rows.join(first, "component").where(~chosen | (F.col("count") > 1))
+                     .select(F.col("doc_id").alias("judged_id"), F.col("text_hash").alias("judged_hash"),
+                             chosen.alias("chosen")), "judged-rows")
+    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("judged_id"))
+            & (F.xxhash64("text") == F.col("judged_hash")))
+    alone = docs.join(broadcast_if_small(judged), same, "left_anti")
+    repeated = docs.join(broadcast_if_small(judged.where("chosen")), same, "left_semi")
+    return alone.union(repeated.groupBy("doc_id", F.xxhash64("text"))
+                       .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+
+
+def _documents_components(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The sketch of every document with its ``component``, NULL without words."""
+    bound_batches(docs.sparkSession)
+    sketches = written(document_sketches(docs, shingle_words), "sketches")
+    buckets = _shared_buckets(sketches)
+    sets = _sets_of(docs, sketches, buckets.select("node").distinct(), shingle_words)
+    return _members(sketches, _linked_components(buckets, sets, percent))
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``(bucket, band, node)`` of the buckets that hold more than one distinct set."""
     distinct = sketches.where(F.col("node").isNotNull()).dropDuplicates(["node"])
@@ -199,9 +226,9 @@ def _linked_components(buckets: DataFrame, sets: DataFrame, percent: int) -> Dat
     return components
 
 
-def _members(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """``buckets`` with each node's component, which is the node itself without a link."""
-    return buckets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _members(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``nodes`` with each node's component, which is the node itself without a link."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def _star_pairs(buckets: DataFrame, components: DataFrame, turn: int) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodgeflow.llm import (chat_format, fingerprints, language, mixing, near_duplicates, packing,
                            repeated_passages, secret_scan, tokens, vector_search)
 
@@ -71,6 +72,17 @@ def test_every_link_of_a_large_family_counts(spark):
     assert [got[i] for i in range(n)] == want.tolist()
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: a and its near copy, and others that share an id, lack one or repeat.
+    a, b, c, d, e = (" ".join(words(seed, 200)) for seed in range(10, 15))
+    rows = [(1, a), (None, a + " end"), (None, b), (2, a + " more"), (2, c), (3, d), (3, d), (None, e), (None, e),
+            (None, None), (4, "")]
+    df = spark.createDataFrame([(i, text, None, "s", "x") for i, text in rows], DOCS)
+    got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_of_each(spark, df, "").collect()]
+    want = [(1, a), (None, b), (2, c), (3, d), (None, e), (None, None), (4, "")]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_repeated_passages_are_found_inside_other_text(docs):
     got = {r["doc_id"]: r for r in repeated_passages.repeated_passages(docs).collect()}
     assert set(got) == {1, 2, 3, 5}
