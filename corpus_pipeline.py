@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.language import UNDETERMINED, identified
+from lodgeflow.llm.language import UNDETERMINED, identified, learned_field
 from lodgeflow.llm.mixing import complete_targets, numbered_sources, sized_documents, taken_words
 from lodgeflow.llm.near_duplicates import one_of_each
 from lodgeflow.llm.packing import packed_documents
@@ -23,8 +23,14 @@ SOURCE_POWER = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found."""
-    return identified(docs).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents in which no language can be found.
+
+    If no labelled rows tell languages apart, only texts without letters are dropped.
+    """
+    field = learned_field(docs)
+    if not field.value.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identified(docs, field).where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -273,21 +273,30 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def identified(docs: DataFrame) -> DataFrame:
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def learned_field(docs: DataFrame) -> Broadcast:
+    """The field learned from the labelled rows of ``docs``; without any it has no ``languages``."""
+    bound_batches(docs.sparkSession)
+    usable = (docs.where(~_held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()
+                         & F.col("text").isNotNull()))
+    return docs.sparkSession.sparkContext.broadcast(fitted(training_windows(usable)))
+
+
+def identified(docs: DataFrame, field: Broadcast | None = None) -> DataFrame:
     """``docs`` with ``held_out``, ``lang_pred`` and ``score``.
 
     The field learns from rows with text, ``lang`` and ``doc_id`` of which
     ``crc32(doc_id) % 4`` isn't 2; the others are held out.  Without labelled
     rows every text is ``und``.  A row without ``doc_id`` is never learned from.
-    Columns of these names are replaced; all others stay.
+    Columns of these names are replaced; all others stay.  A ``field`` that is
+    given is used as it is.
     """
-    bound_batches(docs.sparkSession)
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    usable = (docs.where(~held_out & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()
-                         & F.col("text").isNotNull()))
-    model = docs.sparkSession.sparkContext.broadcast(fitted(training_windows(usable)))
-    return (docs.withColumn("held_out", held_out)
-            .withColumn("found", predicted_language(F.col("text"), model))
+    field = field or learned_field(docs)
+    return (docs.withColumn("held_out", _held_out())
+            .withColumn("found", predicted_language(F.col("text"), field))
             .withColumns({"lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")})
             .drop("found"))
 

@@ -146,6 +146,14 @@ def test_languages_are_learned_and_odd_texts_undetermined(spark):
     assert all(0 <= r["score"] <= 1 for r in got) and any(r["held_out"] for r in got)
 
 
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    # Made-up texts without any label.
+    rows = [(1, "some words", None, "s", "x"), (2, "\u00fc 1", None, "s", "x"), (3, "12 !", None, "s", "x"),
+            (4, None, None, "s", "x")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_fingerprints_are_exact_on_short_texts_and_merge(spark, docs):
     rows = fingerprints.with_next_document(docs).collect()
     order = sorted(docs.collect(), key=lambda r: (r["doc_id"] is None, -(r["doc_id"] or 0)))
