@@ -24,9 +24,11 @@ CURRENCY_PATTERN = r"^[A-Za-z]{3}$"
 # A JSON number that is the value of a key.
 NUMBER_VALUE_PATTERN = (r'((?<!\\)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
                         r'(?=\s*[,}])')
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Closes the list that a line is read in; a line can't reach it with a bracket of its own.
+_END = "_end"
 _TOP_LEVEL = T.ArrayType(T.StructType([
-    T.StructField(f.name, T.StringType()) for f in LISTING_RECORD_SCHEMA]))
+    T.StructField(name, T.StringType()) for name in [*LISTING_RECORD_SCHEMA.fieldNames(), _END]]))
 
 
 def parse_record(line: Column) -> Column:
@@ -34,19 +36,20 @@ def parse_record(line: Column) -> Column:
     JSON object.
 
     Numbers are quoted first, so they keep their literal text.  The line is read
-    as the content of a list, which shows trailing text and second objects.
+    as the first of two objects in a list, which shows trailing text and further objects.
     Nested objects are read from their text in a second step: a plain value in
     their place only leaves their own fields NULL.
     """
     quoted = F.regexp_replace(line, NUMBER_VALUE_PATTERN, '$1"$2"')
-    found = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), _TOP_LEVEL, _JSON_OPTIONS)
+    found = F.from_json(F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":"1"}}]')), _TOP_LEVEL, _JSON_OPTIONS)
 
     def record(objects: Column) -> Column:
         top = objects[0]
         fields = [F.from_json(top[f.name], f.dataType, _JSON_OPTIONS).alias(f.name)
                   if isinstance(f.dataType, T.StructType) else top[f.name].alias(f.name)
                   for f in LISTING_RECORD_SCHEMA]
-        return F.when((F.size(objects) == 1) & top.isNotNull(), F.struct(*fields))
+        alone = (F.size(objects) == 2) & top.isNotNull() & objects[1][_END].isNotNull()
+        return F.when(alone, F.struct(*fields))
 
     # The list is bound to a variable, so the line is parsed once.
     return F.transform(F.array(found), record)[0]

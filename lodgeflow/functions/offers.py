@@ -15,19 +15,22 @@ _XML_OPTIONS = {
 }
 
 
-# Comments and CDATA sections, whose text must not be taken for tags.
-_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# Comments and CDATA sections, whose text must not be taken for tags.  Of a CDATA
+# section one character stays, since it is text where none may be.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\](>)"
+# What may stand before a unit: white space and the XML declaration.
+_START = r"^\s*(<\?xml\s[^<>]*\?>\s*)?<unit\b"
 
 
 def parse_unit(xml: Column) -> Column:
     """One ``<unit>`` as a struct; malformed XML sets ``_corrupt_record``.
 
-    The XML reader stops at the end of the first element, so text with anything
-    after it gives NULL.
+    The XML reader skips what stands before the first unit and stops at its end,
+    so text with other elements or words beside the unit gives NULL.
     """
-    tags = F.regexp_replace(xml, _NO_TAGS, "")
+    tags = F.regexp_replace(xml, _NO_TAGS, "$1")
     ends = (F.regexp_count(tags, F.lit(r"</unit\s*>")) == 1) & tags.rlike(r"</unit\s*>\s*$")
-    return F.when(ends | tags.rlike(r"^[^<]*<unit\b[^<>]*/>\s*$"),
+    return F.when(tags.rlike(_START) & (ends | tags.rlike(r"<unit\b[^<>]*/>\s*$")),
                   F.from_xml(xml, OFFER_UNIT_SCHEMA, _XML_OPTIONS))
 
 

@@ -155,7 +155,7 @@ def valid_versions(lines: DataFrame) -> DataFrame:
     return out.where(F.col("property_key").isNotNull() & F.col("updated_at").isNotNull())
 
 
-_VERSION_ORDER = ["updated_at", "received_at", "source_file", "line_no"]
+VERSION_ORDER = ["updated_at", "received_at", "source_file", "line_no"]
 _CURRENT_VALUES = ["updated_at", "received_at", "star_rating", "currency", "price",
                    "chain_name", "country", "source_file", "line_no"]
 CURRENT_LISTING_SCHEMA = T.StructType([
@@ -175,7 +175,7 @@ CURRENT_LISTING_SCHEMA = T.StructType([
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per property_key: its newest version and how many versions it has."""
-    return latest_per_key(versions, ["property_key"], [F.col(c) for c in _VERSION_ORDER],
+    return latest_per_key(versions, ["property_key"], [F.col(c) for c in VERSION_ORDER],
                           _CURRENT_VALUES, count_as="versions")
 
 
@@ -194,7 +194,7 @@ def merge_latest(spark: SparkSession, table: str, root: str, batch_lines: DataFr
     both = current.unionByName(incoming)
     merged = (both.groupBy("property_key")
               .agg(F.max_by(F.struct(*_CURRENT_VALUES),
-                            F.struct(*[F.col(c) for c in _VERSION_ORDER])).alias("v"),
+                            F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v"),
                    F.sum("versions").alias("versions"))
               .select("property_key", "v.*", "versions"))
     return commit_snapshot(spark, table, root, merged, batch_id)
@@ -442,7 +442,7 @@ _LISTING_OBJECTS_CTE = """objs AS (
   FROM listing_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT')"""
 
 
-def _trim_sql(x: str) -> str:
+def trimmed_sql(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 
 
@@ -454,11 +454,11 @@ def _plain_sql(x: str) -> str:
 PRICE_BY_STAR_RATING_SQL = f"""
 WITH {_LISTING_OBJECTS_CTE},
 obs AS (
-  SELECT CASE WHEN regexp_full_match(upper({_trim_sql('currency_text')}), '[A-Za-z]{{3}}')
-              THEN upper({_trim_sql('currency_text')}) END AS currency,
-         {_plain_sql(_trim_sql('stars_text'))} AS stars,
+  SELECT CASE WHEN regexp_full_match(upper({trimmed_sql('currency_text')}), '[A-Za-z]{{3}}')
+              THEN upper({trimmed_sql('currency_text')}) END AS currency,
+         {_plain_sql(trimmed_sql('stars_text'))} AS stars,
          {_plain_sql('price_text')} AS price,
-         {_trim_sql('raw_id')} AS pid
+         {trimmed_sql('raw_id')} AS pid
   FROM objs)
 SELECT currency, stars, count(*) AS listings, count(DISTINCT pid) AS properties,
        avg(price) AS avg_price, min(price) AS min_price, max(price) AS max_price
@@ -468,7 +468,7 @@ GROUP BY currency, stars
 
 CHAIN_BRAND_SUMMARY_SQL = f"""
 WITH {_LISTING_OBJECTS_CTE}
-SELECT chain_name, count(*) AS lines, count(DISTINCT {_trim_sql('raw_id')}) AS properties,
+SELECT chain_name, count(*) AS lines, count(DISTINCT {trimmed_sql('raw_id')}) AS properties,
        coalesce(list_sort(list(DISTINCT brand_name) FILTER (WHERE brand_name IS NOT NULL)), [])
          AS brands,
        count(DISTINCT country) AS countries
@@ -492,8 +492,8 @@ FROM t WHERE updated_at IS NOT NULL GROUP BY 1
 CHAIN_COUNTRY_ROLLUP_SQL = f"""
 WITH {_LISTING_OBJECTS_CTE},
 v AS (
-  SELECT CASE WHEN regexp_full_match({_trim_sql('raw_id')}, '[0-9]+')
-              THEN try_cast({_trim_sql('raw_id')} AS BIGINT) END AS pk,
+  SELECT CASE WHEN regexp_full_match({trimmed_sql('raw_id')}, '[0-9]+')
+              THEN try_cast({trimmed_sql('raw_id')} AS BIGINT) END AS pk,
          CASE WHEN regexp_full_match(last_updated,
                    '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
               THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at,
@@ -512,10 +512,10 @@ SELECT CASE WHEN grouping(chain_name, country_code) = 0 THEN 'chain_country'
 FROM coded GROUP BY ROLLUP (chain_name, country_code)
 """
 
-_VALID_CTE = f"""{_LISTING_OBJECTS_CTE},
+VALID_LINES_CTE = f"""{_LISTING_OBJECTS_CTE},
 v AS (
-  SELECT *, CASE WHEN regexp_full_match({_trim_sql('raw_id')}, '[0-9]+')
-                 THEN try_cast({_trim_sql('raw_id')} AS BIGINT) END AS pk,
+  SELECT *, CASE WHEN regexp_full_match({trimmed_sql('raw_id')}, '[0-9]+')
+                 THEN try_cast({trimmed_sql('raw_id')} AS BIGINT) END AS pk,
          CASE WHEN regexp_full_match(last_updated,
                    '\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
               THEN try_strptime(last_updated, '%d-%m-%Y %H:%M:%S') END AS updated_at,
@@ -523,7 +523,7 @@ v AS (
   FROM objs)"""
 
 LISTING_QUARANTINE_SQL = f"""
-WITH {_VALID_CTE},
+WITH {VALID_LINES_CTE},
 checked AS (
   SELECT l.source_file, l.line_no, l.received_at,
          CASE WHEN v.line_no IS NULL THEN 'unparseable'
@@ -540,7 +540,7 @@ SELECT * FROM checked WHERE reason IS NOT NULL
 """
 
 LISTING_LATEST_UPSERT_SQL = f"""
-WITH {_VALID_CTE},
+WITH {VALID_LINES_CTE},
 g AS (SELECT pk,
              arg_max(struct_pack(updated_at := updated_at, received_at := received_at,
                                  star_rating := stars_text, currency := currency_text,
@@ -561,7 +561,7 @@ _ONE_PER_START_CTE = """one AS (
   FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL GROUP BY pk, updated_at)"""
 
 LISTING_HISTORY_SCD2_SQL = f"""
-WITH {_VALID_CTE}, {_ONE_PER_START_CTE}
+WITH {VALID_LINES_CTE}, {_ONE_PER_START_CTE}
 SELECT pk AS property_key, updated_at AS valid_from,
        lead(updated_at) OVER (PARTITION BY pk ORDER BY updated_at) AS valid_to,
        lead(updated_at) OVER (PARTITION BY pk ORDER BY updated_at) IS NULL AS is_current,
@@ -570,11 +570,11 @@ FROM one
 """
 
 LISTING_PRICE_CHANGES_SQL = f"""
-WITH {_VALID_CTE},
+WITH {VALID_LINES_CTE},
 one AS (
   SELECT pk, updated_at,
          arg_max(struct_pack(price := price,
-                             currency := upper({_trim_sql('currency_text')})),
+                             currency := upper({trimmed_sql('currency_text')})),
                  struct_pack(r := received_at, f := source_file, n := line_no)) AS pick
   FROM v WHERE pk IS NOT NULL AND updated_at IS NOT NULL AND price IS NOT NULL
   GROUP BY pk, updated_at),

@@ -102,3 +102,14 @@ COUNTRY_CODES_SCHEMA = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("country_code", T.StringType()),
 ])
+
+CURRENCY_RATES_SCHEMA = T.StructType([
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("usd_per_unit", T.DoubleType()),
+])
+
+OFFER_PROPERTIES_SCHEMA = T.StructType([
+    T.StructField("unit_id", T.LongType()),
+    T.StructField("property_id", T.LongType()),
+])

@@ -39,6 +39,16 @@ def read_country_codes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.COUNTRY_CODES_SCHEMA).parquet(path)
 
 
+def read_currency_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Dollars per currency unit as (rate_date, currency, usd_per_unit) rows, one per quote."""
+    return spark.read.schema(schemas.CURRENCY_RATES_SCHEMA).parquet(path)
+
+
+def read_offer_properties(spark: SparkSession, path: str) -> DataFrame:
+    """Which property an offer unit belongs to, as (unit_id, property_id) rows."""
+    return spark.read.schema(schemas.OFFER_PROPERTIES_SCHEMA).parquet(path)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder of lodging tables stored as ``<name>.parquet``."""
@@ -66,3 +76,9 @@ class DataFolder:
 
     def legacy_country_codes(self) -> DataFrame:
         return read_country_codes(self.spark, self.path("country_codes_legacy"))
+
+    def currency_rates(self) -> DataFrame:
+        return read_currency_rates(self.spark, self.path("currency_rates"))
+
+    def offer_properties(self) -> DataFrame:
+        return read_offer_properties(self.spark, self.path("offer_properties"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["lodging_amenities", "listing_lines", "offer_units", "amenity_categories",
-          "country_codes", "country_codes_legacy"]
+          "country_codes", "country_codes_legacy", "currency_rates", "offer_properties"]
 
 
 @pytest.fixture(scope="session")
