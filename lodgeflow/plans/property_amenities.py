@@ -20,7 +20,7 @@ from lodgeflow.operators.countries import join_country_code
 from lodgeflow.plans import sql_parts
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, overwrite_table, read_table, recreate_table
+from lodgeflow.tables.catalog import append_table, replace_table, read_table, recreate_table
 
 PROPERTY_TABLE_DDL = ("property_id string, themes string, amenities array<string>, "
                       "amenities_count int, categories array<string>, country_code string")
@@ -107,5 +107,36 @@ def property_amenities_refresh(spark: SparkSession, data_dir: str,
     early = d.amenities().where(F.col("received_at") < F.lit("2024-07-01").cast("timestamp_ntz"))
     load_property_amenities(spark, property_amenity_rows(early, d.mapping(), d.legacy_country_codes()),
                             table, fresh_dir(spark, table))
-    overwrite_table(spark, property_amenities(spark, data_dir), table, ["country_code"])
+    replace_table(spark, property_amenities(spark, data_dir), table, ["country_code"])
     return read_table(spark, table).select(*PROPERTY_COLUMNS)
+
+
+RECODED_COLUMNS = ["property_id", "themes", "amenities", "amenities_count", "categories", "country",
+                   "legacy_code", "country_code"]
+
+
+def recode_countries(spark: SparkSession, table: str, country_codes: DataFrame) -> None:
+    """Replace a loaded table by the same rows under the codes of ``country_codes``.
+
+    The table keeps ``country``, the feed's country name.  Its codes from before
+    stay in ``legacy_code``; names that the lookup lacks get a NULL code.
+    """
+    rows = read_table(spark, table).withColumnRenamed("country_code", "legacy_code")
+    replace_table(spark, join_country_code(rows, country_codes).select(*RECODED_COLUMNS), table, ["country_code"])
+
+
+def property_country_recode(spark: SparkSession, data_dir: str, table: str = "property_amenities_recoded") -> DataFrame:
+    """Load the feed under legacy country codes, then move the whole table to standard codes."""
+    d = DataFolder(spark, data_dir)
+    rows = property_amenity_rows(d.amenities(), d.mapping(), d.legacy_country_codes(), keep=["country"])
+    recreate_table(spark, table, f"{PROPERTY_TABLE_DDL}, country string", fresh_dir(spark, table), ["country_code"])
+    append_table(spark, rows, table, ["country_code"])
+    recode_countries(spark, table, d.country_codes())
+    return read_table(spark, table).select(*RECODED_COLUMNS)
+
+
+PROPERTY_COUNTRY_RECODE_SQL = f"""
+SELECT r.property_id, r.themes, r.amenities, r.amenities_count, r.categories, r.name AS country,
+       r.country_code AS legacy_code, c.country_code
+FROM ({categorised_rows_sql(("country AS name",))}) r LEFT JOIN country_codes c ON c.country = r.name
+"""

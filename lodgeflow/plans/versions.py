@@ -3,8 +3,9 @@ and the daily incremental load.
 
 Versions without a table format: every load stamps its rows with a
 caller-supplied, increasing ``load_id`` and the table is partitioned by
-``country_code`` and ``load_id``.  A small ``loads`` table records each load's
-id and operation.  An overwrite does not delete earlier loads; it starts a new
+``load_id`` and ``country_code``.  A small ``loads`` table records each load's
+id and operation once its rows are there, and only recorded loads are read.  A
+load that broke off is written again under its id.  An overwrite does not delete earlier loads; it starts a new
 visible range.  Reading "as of" load ``v`` is then a partition-pruned filter:
 ``load_id`` between the latest overwrite at or before ``v`` and ``v``.
 Earlier results never change, because later loads only add partitions.
@@ -23,8 +24,7 @@ from lodgeflow.session import fresh_dir
 from lodgeflow.sources import files
 from lodgeflow.sources.feeds import DataFolder
 from lodgeflow.operators.countries import broadcast_if_small
-from lodgeflow.tables.attempts import ATTEMPT, publish, stage_rows, visible_rows
-from lodgeflow.tables.catalog import read_table, recreate_table
+from lodgeflow.tables.catalog import append_table, read_table, recreate_table, write_partition
 
 LOADS_DDL = "load_id int, operation string"
 APPEND, OVERWRITE = "append", "overwrite"
@@ -34,9 +34,9 @@ QUARTERLY_PLAN = [(1, APPEND), (2, APPEND), (3, OVERWRITE), (4, APPEND)]
 
 def create_versioned_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the load-partitioned data table and its loads table."""
-    recreate_table(spark, table, f"{PROPERTY_TABLE_DDL}, load_id int, {ATTEMPT} string",
-                   f"{location}/data", ["country_code", "load_id", ATTEMPT])
-    recreate_table(spark, f"{table}_loads", f"{LOADS_DDL}, {ATTEMPT} string", f"{location}/loads")
+    recreate_table(spark, table, f"{PROPERTY_TABLE_DDL}, load_id int", f"{location}/data",
+                   ["load_id", "country_code"])
+    recreate_table(spark, f"{table}_loads", LOADS_DDL, f"{location}/loads")
 
 
 def write_load(spark: SparkSession, table: str, rows: DataFrame, load_id: int,
@@ -51,10 +51,14 @@ def write_load(spark: SparkSession, table: str, rows: DataFrame, load_id: int,
     known = read_table(spark, f"{table}_loads").where(F.col("load_id") >= load_id).limit(1)
     if known.count():
         raise ValueError(f"load ids must increase; {load_id} is not after the last load")
-    attempt = stage_rows(spark, rows.withColumn("load_id", F.lit(load_id)), table,
-                         ["country_code", "load_id"])
-    loads = spark.createDataFrame([(load_id, operation)], LOADS_DDL)
-    publish(spark, loads, f"{table}_loads", attempt)
+    write_partition(spark, rows, table, "load_id", load_id)
+    append_table(spark, spark.createDataFrame([(load_id, operation)], LOADS_DDL).coalesce(1), f"{table}_loads")
+
+
+def recorded_rows(spark: SparkSession, table: str, ledger: str) -> DataFrame:
+    """The table's rows of all loads that the ledger records."""
+    recorded = broadcast_if_small(read_table(spark, ledger).select("load_id").distinct())
+    return read_table(spark, table).join(recorded, "load_id", "left_semi")
 
 
 def visible_range(spark: SparkSession, table: str, version: int) -> tuple[int, int]:
@@ -73,13 +77,13 @@ def visible_range(spark: SparkSession, table: str, version: int) -> tuple[int, i
 def read_as_of(spark: SparkSession, table: str, version: int) -> DataFrame:
     """The rows visible after load ``version``."""
     lo, hi = visible_range(spark, table, version)
-    return visible_rows(spark, table, f"{table}_loads").where(F.col("load_id").between(lo, hi))
+    return recorded_rows(spark, table, f"{table}_loads").where(F.col("load_id").between(lo, hi))
 
 
 def table_history(spark: SparkSession, table: str) -> DataFrame:
     """One row per load: operation, rows written and rows visible right after it."""
     loads = read_table(spark, f"{table}_loads")
-    written = (visible_rows(spark, table, f"{table}_loads")
+    written = (recorded_rows(spark, table, f"{table}_loads")
                .groupBy("load_id").agg(F.count(F.lit(1)).alias("n")))
     return _history(loads, written)
 
@@ -152,32 +156,32 @@ INCREMENTAL_DDL = ("property_id string, source_file string, themes string, "
 
 def create_incremental_table(spark: SparkSession, table: str, location: str) -> None:
     """Create the table of categorised rows and the ledger of the files it holds."""
-    recreate_table(spark, table, f"{INCREMENTAL_DDL}, {ATTEMPT} string", f"{location}/data",
-                   ["country_code", ATTEMPT])
-    recreate_table(spark, f"{table}_files", f"source_file string, {ATTEMPT} string",
-                   f"{location}/files")
+    recreate_table(spark, table, f"{INCREMENTAL_DDL}, load_id int", f"{location}/data",
+                   ["load_id", "country_code"])
+    recreate_table(spark, f"{table}_files", "source_file string, load_id int", f"{location}/files")
 
 
 def load_new_files(spark: SparkSession, table: str, feed: DataFrame, mapping: DataFrame,
                    country_codes: DataFrame) -> None:
     """Append the categorised rows of every source file the table does not hold yet.
 
-    Files enter the ledger in one step, after all of their rows are written and
-    together with what makes these visible.  An interrupted run therefore shows
-    no row, and the next one loads its files again.
+    The rows are one load.  Its files enter the ledger in one step after all rows
+    are written, and rows of a load without files in the ledger are not read.  So
+    an interrupted run shows no row, and the next one takes its place.
     """
-    done = broadcast_if_small(read_table(spark, f"{table}_files")
-                              .select(F.col("source_file").alias("_done")))
+    ledger = read_table(spark, f"{table}_files")
+    load_id = (ledger.agg(F.max("load_id")).first()[0] or 0) + 1
+    done = broadcast_if_small(ledger.select(F.col("source_file").alias("_done")))
     todo = feed.join(done, F.col("source_file").eqNullSafe(F.col("_done")), "left_anti")
     rows = property_amenity_rows(todo, mapping, country_codes, keep=["source_file"])
-    attempt = stage_rows(spark, rows, table, ["country_code"])
-    staged = read_table(spark, table).where(F.col(ATTEMPT) == attempt)
-    publish(spark, staged.select("source_file").distinct(), f"{table}_files", attempt)
+    write_partition(spark, rows, table, "load_id", load_id)
+    files_loaded = read_table(spark, table).where(F.col("load_id") == load_id).select("source_file", "load_id").distinct()
+    append_table(spark, files_loaded.coalesce(1), f"{table}_files")
 
 
 def loaded_rows(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all files that were loaded completely."""
-    return visible_rows(spark, table, f"{table}_files").select(*INCREMENTAL_COLUMNS)
+    return recorded_rows(spark, table, f"{table}_files").select(*INCREMENTAL_COLUMNS)
 
 
 def property_amenities_incremental(spark: SparkSession, data_dir: str,

@@ -1,9 +1,9 @@
-"""Catalog tables: recreate with a fixed schema, append, overwrite and read back.
+"""Catalog tables: recreate with a fixed schema, append, replace and read back.
 
 Tables are external Parquet tables at a caller-chosen location.  The format is
 a parameter, so a cluster with a table format such as Iceberg can pass it.
 Columns are matched by name, never by position, and partitioning is restated
-on every write so an overwrite keeps it.  Errors propagate: a failed write
+on every write so a replacement keeps it.  Errors propagate: a failed write
 fails the job.
 """
 
@@ -13,6 +13,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeflow.session import fresh_dir
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -86,22 +88,58 @@ def append_table(spark: SparkSession, df: DataFrame, name: str,
     writer.saveAsTable(name)
 
 
-def overwrite_table(spark: SparkSession, df: DataFrame, name: str,
-                    partition_by: list[str] | None = None) -> None:
-    """Replace all of the table's rows, keeping its definition, location and
-    partitioning.  Rows go in by the table's column order, after selecting the
-    table's columns by name.  Partitions without new rows are emptied too, also
-    where the session is set to overwrite only those that get rows."""
-    cols = table_columns(spark, name)
-    out = df.select(*cols)
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
+def replace_table(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  fmt: str = "parquet") -> None:
+    """Replace all rows of a table; ``df`` may read the table itself.
+
+    The new rows are written to a folder of their own, as a second table with the
+    columns and types of ``df``.  Only when they are complete do the two tables
+    change names.  Until then, and after any failure, the old rows stay readable.
+    No partition of the old table is left, and its files stay where they are.
+    """
+    _check_name(name)
+    following, before = f"{name}_replacement", f"{name}_replaced"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(before):
+        _rename(spark, before, name)  # an earlier run ended between the two renames
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"refusing to replace managed table {name}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    recreate_table(spark, following, columns, fresh_dir(spark, following), partition_by, fmt)
+    append_table(spark, df, following, partition_by, fmt)
+    drop_external_table(spark, before)
+    _rename(spark, name, before)
+    try:
+        _rename(spark, following, name)
+    except Exception:
+        _rename(spark, before, name)
+        raise
+    drop_external_table(spark, before)
+
+
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+
+
+def write_partition(spark: SparkSession, df: DataFrame, name: str, column: str, value: int) -> None:
+    """Write ``df`` as the table's rows of one partition value, in place of any before.
+
+    ``column`` is the table's first partition column.  A run that is repeated after
+    it broke off replaces what the broken one left.
+    """
+    _check_name(name)
+    view = f"{name.replace('.', '_')}_rows"
+    others = [c for c in table_columns(spark, name) if c != column]
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition and c.name != column]
+    df.select(*others).hint("rebalance", *partitions).createOrReplaceTempView(view)
+    target = ", ".join([f"{column} = {int(value)}", *partitions])
     before = spark.conf.get(_OVERWRITE_MODE)
+    # Static mode also empties the partitions below this one that get no rows.
     spark.conf.set(_OVERWRITE_MODE, "static")
     try:
-        out.write.insertInto(name, overwrite=True)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({target}) SELECT * FROM {view}")
     finally:
         spark.conf.set(_OVERWRITE_MODE, before)
+        spark.catalog.dropTempView(view)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

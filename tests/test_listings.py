@@ -161,10 +161,12 @@ def test_listing_line_is_exactly_one_object_and_keeps_number_text(spark):
     # Made-up lines with the faults that feeds show.
     lines = ['{"starRating": 4.50, "referencePrice": {"currency": "EUR", "value": 12345678.0}}',
              '{"starRating": 4} junk', '{"starRating": 4}{"starRating": 5}', '[{"starRating": 4}]', "", "7",
-             '{"propertyId": 12, "referencePrice": "n/a", "country": "a\\": 5"}', '{"starRating": 4', None]
+             '{"propertyId": 12, "referencePrice": "n/a", "country": "a\\": 5"}', '{"starRating": 4', None,
+             '{"country": "x"}] junk', '{"country": "x"}]', '{"a": NaN}', '{"country": "x"},{"_end": "1"}', '{"_end": "1"}']
     df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     got = [r["r"] for r in df.select("i", parse_record(F.col("line")).alias("r")).orderBy("i").collect()]
-    assert [r is not None for r in got] == [True, False, False, False, False, False, True, False, False]
+    assert [r is not None for r in got] == [
+        True, False, False, False, False, False, True, False, False, False, False, False, False, True]
     assert got[0]["starRating"] == "4.50" and got[0]["referencePrice"]["value"] == "12345678.0"
     assert got[6]["propertyId"]["expedia"] is None and got[6]["country"] == 'a": 5'
 

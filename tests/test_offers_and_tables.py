@@ -1,4 +1,4 @@
-"""Offer parsing against Python's XML parser, table overwrite, and as-of reads that
+"""Offer parsing against Python's XML parser, table replacement, and as-of reads that
 later loads cannot change."""
 
 from __future__ import annotations
@@ -7,13 +7,15 @@ import re
 import xml.etree.ElementTree as ET
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import offers, versions
 from lodgeflow.plans.property_amenities import property_amenity_rows
 from lodgeflow.session import fresh_dir
 from lodgeflow.sources.feeds import DataFolder
-from lodgeflow.tables.catalog import append_table, overwrite_table, read_table, recreate_table
+from lodgeflow.tables import catalog
+from lodgeflow.tables.catalog import append_table, read_table, recreate_table, replace_table
 
 
 def _expected_units(folder):
@@ -51,7 +53,7 @@ def test_offer_parsing_matches_python_xml(spark, small_dir):
     assert got_texts == sorted(((w[0], w[2], w[3], w[4]) for w in want), key=repr)
 
 
-def test_overwrite_keeps_partitioning(spark):
+def test_replaced_table_keeps_partitioning(spark):
     table = "test_overwrite_table"
     recreate_table(spark, table, "n bigint, country_code string", fresh_dir(spark, table),
                    ["country_code"])
@@ -59,7 +61,7 @@ def test_overwrite_keeps_partitioning(spark):
                                  F.when(F.col("id") % 2 == 0, "FR").otherwise("NA")
                                  .alias("country_code"))
     append_table(spark, rows, table, ["country_code"])
-    overwrite_table(spark, rows.where("n >= 4"), table, ["country_code"])
+    replace_table(spark, rows.where("n >= 4"), table, ["country_code"])
     back = read_table(spark, table)
     assert spark.catalog.getTable(table).tableType == "EXTERNAL"
     assert sorted(r["n"] for r in back.collect()) == [4, 5]
@@ -68,6 +70,30 @@ def test_overwrite_keeps_partitioning(spark):
     assert "PartitionFilters" in plan
 
 
+def test_failed_replacement_leaves_the_old_rows(spark, monkeypatch):
+    table = "test_failed_replacement"
+    recreate_table(spark, table, "n bigint, part int", fresh_dir(spark, table), ["part"])
+    append_table(spark, spark.range(4).selectExpr("id AS n", "CAST(id % 2 AS int) AS part"), table, ["part"])
+    broken = read_table(spark, table).selectExpr("IF(n = 3, raise_error('made-up fault'), n) AS n", "part")
+    with pytest.raises(Exception, match="made-up fault"):
+        replace_table(spark, broken, table, ["part"])
+    assert sorted(r["n"] for r in read_table(spark, table).collect()) == [0, 1, 2, 3]
+
+    rename = catalog._rename
+    def stop_at_second(session, name, new_name):
+        if name.endswith("_replacement"):
+            raise RuntimeError("stopped between the renames")
+        rename(session, name, new_name)
+    doubled = read_table(spark, table).selectExpr("n * 2 AS n", "7 AS part")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(catalog, "_rename", stop_at_second)
+        replace_table(spark, doubled, table, ["part"])
+    assert sorted(r["n"] for r in read_table(spark, table).collect()) == [0, 1, 2, 3]
+    replace_table(spark, read_table(spark, table).selectExpr("n * 2 AS n", "7 AS part"), table, ["part"])
+    assert sorted(r["n"] for r in read_table(spark, table).collect()) == [0, 2, 4, 6]
+    assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()] == ["part=7"]
+
+
 def test_later_loads_never_change_an_earlier_version(spark, small_dir):
     d = DataFolder(spark, small_dir)
     rows = property_amenity_rows(d.amenities().withColumn("_q", F.quarter("received_at")),
@@ -140,15 +166,16 @@ def test_language_coverage_matches_python(spark, small_dir):
         assert (got[k][2] is None) if avg is None else abs(got[k][2] - avg) < 1e-9
 
 
-def test_units_with_anything_after_the_root_are_malformed(spark):
+def test_units_with_anything_beside_the_root_are_malformed(spark):
     from pyspark.sql import functions as F
 
     from lodgeflow.functions import offers as ofx
     texts = ['<unit id="-3"><amenities/></unit>', '<unit id="1"/>', '<unit id="1"></unit> junk',
              '<unit id="1"></unit><unit id="2"></unit>', '<unit id="5"><title><text><![CDATA[</unit>]]></text></title></unit>\n',
-             '<unit id="1"><title>']
+             '<unit id="1"><title>', '<a/><unit id="1"></unit>', 'junk <unit id="1"/>', '<![CDATA[x]]><unit id="1"/>',
+             '<?xml version="1.0"?>\n<!-- made up --> <unit id="8"></unit>']
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, x string")
     u = ofx.parse_unit(F.col("x"))
     got = df.select("i", F.coalesce(ofx.is_well_formed(u), F.lit(False)), ofx.unit_id(u)).orderBy("i").collect()
-    assert [r[1] for r in got] == [True, True, False, False, True, False]
+    assert [r[1] for r in got] == [True, True, False, False, True, False, False, False, False, True]
     assert [r[2] for r in got][:2] == [-3, 1] and got[4][2] == 5

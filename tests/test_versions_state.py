@@ -89,7 +89,7 @@ def test_interrupted_incremental_load_shows_nothing_and_can_run_again(spark, sma
     versions.create_incremental_table(spark, table, fresh_dir(spark, table))
     load = (spark, table, d.amenities(), d.mapping(), d.legacy_country_codes())
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(versions, "publish", _stop)
+        patch.setattr(versions, "append_table", _stop)
         versions.load_new_files(*load)
     assert not spark.table(table).isEmpty() and versions.loaded_rows(spark, table).isEmpty()
     for _ in range(2):
@@ -103,7 +103,7 @@ def test_interrupted_versioned_load_can_be_written_again(spark, monkeypatch):
     rows = spark.createDataFrame([("1", "", ["pool"], 1, ["Other"], "FR")], PROPERTY_ROW).select(
         *PROPERTY_COLUMNS)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(versions, "publish", _stop)
+        patch.setattr(versions, "append_table", _stop)
         versions.write_load(spark, table, rows, 1, "append")
     versions.write_load(spark, table, rows, 1, "append")
     assert versions.read_as_of(spark, table, 1).count() == 1
