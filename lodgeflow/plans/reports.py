@@ -433,3 +433,49 @@ LEFT JOIN country_codes o
   ON lower(regexp_replace(o.country, '^\\s+|\\s+$', '', 'g'))
    = lower(regexp_replace(c.country, '^\\s+|\\s+$', '', 'g'))
 """
+
+
+def mapping_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of receipt, the share of amenity keys and of their occurrences that the mapping covers."""
+    d = DataFolder(spark, data_dir)
+    return mapping_coverage_by_month(d.amenities(), d.mapping())
+
+
+def mapping_coverage_by_month(feed: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Coverage of the feed's keys by those mapping keys that have a category.
+
+    Occurrences are counted per month and key before the mapping is joined, so the
+    join and the shuffles see each key once a month.
+    """
+    rows = feed.select(F.trunc("received_at", "month").alias("month"), _row_keys(feed).alias("keys"))
+    counted = (rows.select("month", F.explode("keys").alias("amenity_key")).groupBy("month", "amenity_key")
+               .agg(F.count("*").alias("n")))
+    covered = mapping_last(mapping).select(F.col("amenity").alias("amenity_key"), F.lit(True).alias("covered"))
+    totals = counted.join(broadcast_if_small(covered), "amenity_key", "left").groupBy("month").agg(
+        F.count("*").alias("keys"), F.count("covered").alias("covered_keys"),
+        F.sum("n").alias("occurrences"), F.sum(F.when(F.col("covered"), F.col("n"))).alias("covered_occurrences"))
+    every = rows.groupBy("month").agg(F.count("*").alias("feed_rows")).join(totals, "month", "left")
+    numbers = ["keys", "covered_keys", "occurrences", "covered_occurrences"]
+    every = every.select("month", "feed_rows", *[F.coalesce(c, F.lit(0)).alias(c) for c in numbers])
+
+    def share(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+    return every.select("month", "feed_rows", "keys", "covered_keys", share("covered_keys", "keys").alias("key_share"),
+                        "occurrences", "covered_occurrences",
+                        share("covered_occurrences", "occurrences").alias("occurrence_share"))
+
+
+MAPPING_COVERAGE_TREND_SQL = f"""
+WITH {q.MAPPING_VALUES_CTE},
+rows AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month,
+                list_filter(list_distinct(list_transform({q.ALL_ELEMENTS}, lambda x: {q.snake('x')})), lambda k: k <> '') AS keys
+         FROM lodging_amenities),
+named AS (SELECT month, unnest(keys) AS k FROM rows),
+marked AS (SELECT month, k, k IN (SELECT amenity FROM mapping_values WHERE len(cats) > 0) AS covered FROM named),
+totals AS (SELECT month, count(DISTINCT k) AS keys, count(DISTINCT k) FILTER (WHERE covered) AS covered_keys,
+                  count(*) AS occurrences, count(*) FILTER (WHERE covered) AS covered_occurrences FROM marked GROUP BY month)
+SELECT month, feed_rows, keys, covered_keys, covered_keys / keys AS key_share, occurrences, covered_occurrences,
+       covered_occurrences / occurrences AS occurrence_share
+FROM (SELECT month, count(*) AS feed_rows FROM rows GROUP BY month) JOIN totals USING (month)
+"""
