@@ -1,13 +1,12 @@
 """Byte-level BPE token counts and ids of whole texts.
 
 The tokenizer file is read once on the Spark driver and broadcast, so executors
-need no copy of it.  Texts go to the ``tokenizers`` library in two ways:
+need no copy of it.  Texts are encoded in two ways:
 
-* A text of up to ``CHUNK_CHARS`` is cut before each space that another
-  character than white space follows.  The split pattern of byte-level BPE always
-  starts a piece there, so the parts can be encoded apart, and each distinct part
-  only once.  Texts with other spaces are encoded as a whole.
-* A longer text is encoded in overlapping chunks with offsets.  Neighbouring
+* A text of up to ``CHUNK_CHARS`` is encoded as a whole, by ``tiktoken`` with the
+  same vocabulary.  It gives the same ids in less than half the time, but knows
+  neither offsets nor special strings, so texts with those go to ``tokenizers``.
+* A longer text is encoded by ``tokenizers`` in overlapping chunks with offsets.  Neighbouring
   chunks are spliced at the last place inside their overlap where white space
   follows another character and both encodings start a token.  If the overlap has none, it is widened, in the end
   to the whole left chunk, which then grows.  Memory is bounded by the chunk,
@@ -24,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +33,11 @@ from lodgeflow.llm.batches import bound_batches
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 9
-# Distinct words a worker remembers, and the longest of them.
-MEMORY_WORDS = 500_000
-MEMORY_CHARS = 64
-WORDS_AT_ONCE = 8192
 
-# How byte-level vocabularies write a space.
-_SPACE_SIGN = "\u0120"
+# How byte-level BPE splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space as the split pattern of byte-level BPE understands it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACES = frozenset(re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001)))))
 _BREAK = re.compile(f"(?<=[^{_SPACE}])[{_SPACE}]")
 
 
@@ -64,7 +59,7 @@ def loaded_tokenizer(text: str) -> PieceTokenizer:
 
 
 class PieceTokenizer:
-    """Encodes texts to little-endian 32-bit ids, remembering words."""
+    """Encodes texts to little-endian 32-bit ids."""
 
     def __init__(self, text: str):
         settings = json.loads(text)
@@ -76,45 +71,17 @@ class PieceTokenizer:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = tuple(t["content"] for t in settings.get("added_tokens") or [])
-        self.opens = np.zeros(self.library.get_vocab_size(), bool)
-        self.opens[[i for token, i in self.library.get_vocab().items() if token.startswith(_SPACE_SIGN)]] = True
-        self.known: dict[str, bytes] = {}  # ids of each word with a space before it
+        self.fast = _same_encoding(settings["model"], self.special)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, four bytes an id."""
-        words = [t.split(" ") if len(t) <= CHUNK_CHARS else [""] for t in texts]
-        heads = [self._ids(e) for e in self.library.encode_batch_fast(
-            [w.pop(0) for w in words], add_special_tokens=False)]
-        new = set().union(*words).difference(self.known)
-        odd = {w for w in new if not w or w[0] in _SPACES or w.startswith(self.special)}
-        self._learn(list(new - odd))
-        encoded = []
-        for text, head, rest in zip(texts, heads, words):
-            if len(text) > CHUNK_CHARS:
-                encoded.append(b"".join(ids.tobytes() for ids in self.spliced(text)))
-            elif odd and not odd.isdisjoint(rest):
-                encoded.append(self._ids(self.library.encode(text, add_special_tokens=False)))
-            else:
-                encoded.append(head + b"".join(map(self.known.__getitem__, rest)))
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        for word in new - odd:
-            if len(word) > MEMORY_CHARS:
-                self.known.pop(word, None)
-        return encoded
-
-    def _ids(self, encoded) -> bytes:
-        return np.array(encoded.ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words side by side.  Only a word's first token starts with a space."""
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            part = words[at:at + WORDS_AT_ONCE]
-            found = self.library.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)
-            ids = np.array(found[0].ids, "<u4")
-            cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.known.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
+        return [np.array(self._ids(text), "<u4").tobytes() if len(text) <= CHUNK_CHARS
+                else b"".join(ids.tobytes() for ids in self.spliced(text)) for text in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if self.fast is None or any(special in text for special in self.special):
+            return self.library.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
     def spliced(self, text: str, chunk: int = CHUNK_CHARS,
                 overlap: int = OVERLAP_CHARS) -> Iterator[np.ndarray]:
@@ -145,6 +112,21 @@ class PieceTokenizer:
         return np.array(found.ids, "<u4"), begins + start
 
 
+def _same_encoding(model: dict, special: tuple[str, ...]) -> tiktoken.Encoding | None:
+    """The model for ``tiktoken``, which merges bytes in the order of ids; None if the model has another order."""
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in special}
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    joined = [vocabulary.get("".join(pair), -1) for pair in merges]
+    if joined != list(range(256, 256 + len(merges))) or len(vocabulary) != 256 + len(merges):
+        return None
+    # The vocabulary writes a printable byte as its own character, the others as those from 256 on.
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("same", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _common_start(text: str, begin: int, end: int, left: np.ndarray, right: np.ndarray) -> int | None:
     """The last place in the overlap where white space follows a character and
     both encodings start a token."""

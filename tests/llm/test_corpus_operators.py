@@ -101,6 +101,17 @@ def test_token_counts_and_splices_match_the_library(docs, tokenizer):
         assert r["over_limit"] == (r["n_tokens"] > 100)
 
 
+def test_both_encoders_give_the_same_ids(tokenizer):
+    coder = tokens.loaded_tokenizer(tokenizer.value)
+    assert coder.fast is not None
+    # Made-up strings: every part of the split pattern, and many kinds of letters, digits and spaces.
+    rng = np.random.default_rng(9)
+    signs = list("aZ09 '\n\t.,-_\u00a0\u2003\u3000\u0301\u00e9\u00df\u0416\u05d0\u0663\u4e2d\ud55c\U0001f600\u200d") + ["'ll", "  ", "the"]
+    texts = ["".join(rng.choice(signs, rng.integers(0, 40))) for _ in range(5000)] + ["x" * 3000, " " * 3000]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == coder.library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_places_every_piece_once(docs, tokenizer):
     rows = packing.packed_documents(docs, tokenizer, 64).collect()
     by_sequence = {}
