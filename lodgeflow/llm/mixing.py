@@ -126,19 +126,22 @@ def mixed_pieces(sized: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataF
 
 
 def taken_words(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` for every document.
+    """``(doc_id, size, source_size, target, taken, slots)`` for every document.
 
-    ``taken`` counts a document's words in the mix, repeats included.  A NULL
+    ``taken`` counts a document's words in the mix, repeats included, and ``slots``
+    lists in order where in the mix the blocks stand that hold them.  A NULL
     source is a source; a NULL or repeated ``doc_id`` is a document like any
     other; texts without words are never taken.
     """
     stream, pieces = mixed_pieces(sized, sources)
-    taken = pieces.groupBy("number", "start").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("number", "start").agg(
+        F.sum("words").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots"))
+    none = F.array().cast("array<long>")
     found = stream.where("size > 0").join(taken, ["number", "start"], "left").withColumn(
-        "taken", F.coalesce("taken", F.lit(0)))
-    columns = ["doc_id", "size", "source_size", "target", "taken"]
+        "taken", F.coalesce("taken", F.lit(0))).withColumn("slots", F.coalesce("slots", none))
+    columns = ["doc_id", "size", "source_size", "target", "taken", "slots"]
     return found.select(*columns).union(
-        stream.where("size = 0").withColumn("taken", F.lit(0).cast("long")).select(*columns))
+        stream.where("size = 0").withColumn("taken", F.lit(0).cast("long")).withColumn("slots", none).select(*columns))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

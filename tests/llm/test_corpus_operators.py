@@ -229,6 +229,23 @@ def test_mix_reaches_targets_without_overuse(docs):
         assert target <= 3 * size + 1e-6
 
 
+def test_every_stretch_of_the_mix_is_near_the_target_weights(spark):
+    # Made-up sources of 300,000, 200,000 and 100,000 words that weigh 1, 2 and 3.
+    sized = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 6 < 3 THEN 'a' WHEN id % 6 < 5 THEN 'b' ELSE 'c' END AS source",
+                                         "100L AS size")
+    sources = mixing.shared_targets(mixing.numbered_sources(sized), F.col("number") % 3 + 1)
+    target = {r["number"]: r["target"] for r in sources.collect()}
+    order = [r["number"] for r in mixing.slots(sources).orderBy("slot").collect()]
+    assert len(order) == sum(-(-int(t) // mixing.BLOCK_WORDS) for t in target.values())
+    for length in (20, 40, 80):
+        for start in range(0, len(order) - length, 10):
+            part = order[start:start + length]
+            for number, words in target.items():
+                assert abs(part.count(number) - length * words / sum(target.values())) <= 3.5
+    placed = {s for r in mixing.taken_words(sized, sources).collect() for s in r["slots"]}
+    assert placed == {r["slot"] for r in mixing.slots(sources).collect()}
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(none).isEmpty()
