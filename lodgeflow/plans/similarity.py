@@ -25,10 +25,9 @@ from lodgeflow.functions.ids import property_key, trim_ws
 from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.countries import join_country_code
 from lodgeflow.operators.ordering import latest_per_key
-from lodgeflow.operators.sets import (jaccard, minhash_bands, ordered_pairs,
-                                      property_key_sets, row_keys)
+from lodgeflow.operators.sets import ordered_pairs, property_key_sets, row_keys, similar_sets
 from lodgeflow.plans import sql_parts as q
-from lodgeflow.session import checkpoint_root
+from lodgeflow.session import checkpoint_root, written
 from lodgeflow.sources.feeds import DataFolder
 
 
@@ -101,25 +100,18 @@ def duplicate_property_candidates(spark: SparkSession, data_dir: str,
     rows = rows.where(F.col("property_key").isNotNull()).withColumn("n", F.size("keys"))
     latest = latest_per_key(rows, ["property_key"],
                             [F.col("received_at"), F.col("source_file"), F.col("n")], ["keys"])
-    members = latest.where(F.size("keys") >= MIN_SET_SIZE).select(
-        "property_key", F.array_sort("keys").alias("keys"))
-    same = (members.select(F.col("property_key").alias("key_a"), "keys")
-            .join(members.select(F.col("property_key").alias("key_b"), "keys"), "keys")
-            .where(F.col("key_a") < F.col("key_b"))
-            .select("key_a", "key_b", F.lit(1.0).alias("jaccard")))
-    distinct_sets = members.select("keys").distinct()
-    banded = distinct_sets.select("keys", F.inline(minhash_bands(F.col("keys"), LSH_BANDS,
-                                                                 LSH_ROWS)))
-    left = banded.select(F.col("keys").alias("ka"), "band", "sig")
-    right = banded.select(F.col("keys").alias("kb"), "band", "sig")
-    similar = (left.join(right, ["band", "sig"])
-               .where(F.col("ka") < F.col("kb"))
-               .select("ka", "kb").distinct()
-               .withColumn("jaccard", jaccard(F.col("ka"), F.col("kb")))
-               .where(F.col("jaccard") >= threshold))
-    a = members.select(F.col("property_key").alias("pa"), F.col("keys").alias("ka"))
-    b = members.select(F.col("property_key").alias("pb"), F.col("keys").alias("kb"))
-    across = similar.join(a, "ka").join(b, "kb").select(
+    members = written(latest.where(F.size("keys") >= MIN_SET_SIZE).select(
+        "property_key", F.array_sort("keys").alias("keys")), "latest-sets")
+    # A set goes by the smallest of its properties.
+    sets = written(members.groupBy("keys").agg(F.min("property_key").alias("set_id")), "distinct-sets")
+    # Key sets take far more memory than their files suggest, so they are never broadcast.
+    placed = written(members.hint("merge").join(sets, "keys").select("property_key", "set_id"), "set-members")
+    a = placed.toDF("pa", "left_id").hint("merge")
+    b = placed.toDF("pb", "right_id").hint("merge")
+    same = (a.join(b, F.col("left_id") == F.col("right_id")).where(F.col("pa") < F.col("pb"))
+            .select(F.col("pa").alias("key_a"), F.col("pb").alias("key_b"), F.lit(1.0).alias("jaccard")))
+    similar = similar_sets(sets, None, threshold, LSH_BANDS, LSH_ROWS)
+    across = similar.join(a, "left_id").join(b, "right_id").select(
         F.least("pa", "pb").alias("key_a"), F.greatest("pa", "pb").alias("key_b"), "jaccard")
     return same.unionByName(across)
 

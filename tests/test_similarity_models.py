@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
+import json
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.sets import property_key_sets
 from lodgeflow.plans import learning, similarity
+from lodgeflow.schemas import AMENITY_FEED_SCHEMA, LISTING_LINES_SCHEMA, PROPERTY_GROUPS
 from lodgeflow.sources.feeds import DataFolder
 
 
@@ -74,6 +78,33 @@ def test_duplicate_pairs_recall_and_exactness(spark, request, folder):
     assert len(got) >= 0.9 * len(truth)
 
 
+def _feed_of(spark, sets):
+    """An amenity feed with one record per property."""
+    return spark.createDataFrame(
+        [{"propertyId": {"expedia": str(key)}, "propertyAmenities": {PROPERTY_GROUPS[0]: keys},
+          "received_at": dt.datetime(2024, 1, 1), "source_file": "a"} for key, keys in sets.items()], AMENITY_FEED_SCHEMA)
+
+
+def _made_up_sets():
+    """Sets of 20 names: properties 1 to 40, and 101 to 140 with one more name each; 201 equals 1."""
+    draw = random.Random(5)
+    sets = {k: draw.sample([f"name {i}" for i in range(90)], 20) for k in range(1, 41)}
+    return sets | {k + 100: [*keys, "extra"] for k, keys in sets.items()} | {201: sets[1]}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_duplicate_search_never_broadcasts_key_sets(spark, tmp_path):
+    _feed_of(spark, _made_up_sets()).write.parquet(f"{tmp_path}/lodging_amenities.parquet")
+    found = similarity.duplicate_property_candidates(spark, str(tmp_path))
+    assert "BroadcastExchange" not in _plan(found)
+    got = {(r["key_a"], r["key_b"]): r["jaccard"] for r in found.collect()}
+    want = {(k, k + 100): 20 / 21 for k in range(1, 41)} | {(1, 201): 1.0, (101, 201): 20 / 21}
+    assert got == pytest.approx(want)
+
+
 def test_name_clusters_match_union_find(spark, small_dir):
     from lodgeflow.functions import nested, text
     from lodgeflow.functions.ids import trim_ws
