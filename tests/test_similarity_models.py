@@ -199,6 +199,18 @@ def test_star_rating_beats_the_mean(spark, data_root, sf):
     assert rmse < base
 
 
+def test_star_prediction_borrows_from_similar_sets_without_broadcasting_them(spark):
+    # Of a set and its copy with one more name, at most one is held out.
+    sets = {k + 2 * (k > 100): keys for k, keys in _made_up_sets().items()}
+    stars = {k: k % 4 + (1 if k < 100 else 0.5) for k in sets}
+    lines = [("a", i, dt.datetime(2024, 1, 1), json.dumps({"propertyId": {"expedia": str(k)}, "starRating": str(x)}))
+             for i, (k, x) in enumerate(stars.items())]
+    found = learning.predict_stars_of(_feed_of(spark, sets), spark.createDataFrame(lines, LISTING_LINES_SCHEMA))
+    assert "BroadcastExchange" not in _plan(found)
+    got = {r["property_key"]: (r["actual_stars"], r["predicted_stars"]) for r in found.collect()}
+    assert got == {k: (x, stars[k + 102 if k < 100 else k - 102]) for k, x in stars.items() if k % 5 == 0}
+
+
 def test_category_suggestions_beat_the_majority_on_held_out_keys(spark, data_root):
     d = DataFolder(spark, f"{data_root}/sf0.01")
     mapping = d.mapping()
