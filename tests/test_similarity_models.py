@@ -185,6 +185,16 @@ def test_cluster_laws(spark, small_dir):
         assert all(own <= dist(vec[k], centre[o]) + 1e-9 for o in centre)
 
 
+def test_clusters_are_assigned_without_a_join(spark, tmp_path):
+    _feed_of(spark, _made_up_sets()).write.parquet(f"{tmp_path}/lodging_amenities.parquet")
+    mapping = [(f"name_{i}", json.dumps(f"Category {i % 12}")) for i in range(90)]
+    (spark.createDataFrame(mapping, "amenity string, categories_json string")
+     .write.parquet(f"{tmp_path}/amenity_categories.parquet"))
+    out = learning.property_amenity_clusters(spark, str(tmp_path))
+    assert "Join" not in _plan(out)
+    assert {r["property_key"] for r in out.collect()} == set(_made_up_sets())
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
 def test_star_rating_beats_the_mean(spark, data_root, sf):
     folder = f"{data_root}/{sf}"
