@@ -3,7 +3,7 @@ spelling clusters and a stratified property sample.
 
 * Co-occurrence counts key pairs inside each property's (vocabulary-bounded)
   key set; the pair counts are combined map-side before the shuffle.
-* Frequent sets use Spark ML's distributed FP-growth.
+* Frequent sets are found size by size; a row is one bit for each frequent key.
 * Near duplicates use MinHash with banding over distinct key sets: only sets
   sharing a band signature are compared, and every returned pair is verified
   with its exact Jaccard.
@@ -16,7 +16,8 @@ spelling clusters and a stratified property sample.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from lodgeflow.functions import nested, text
 from lodgeflow.functions.ids import property_key, trim_ws
 from lodgeflow.operators.components import connected_components
 from lodgeflow.operators.countries import join_country_code
+from lodgeflow.operators.frequent_sets import frequent_sets
 from lodgeflow.operators.ordering import latest_per_key
 from lodgeflow.operators.sets import ordered_pairs, property_key_sets, row_keys, similar_sets
 from lodgeflow.plans import sql_parts as q
@@ -69,11 +71,10 @@ MIN_SUPPORT = 0.1
 def frequent_amenity_sets(spark: SparkSession, data_dir: str,
                           min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every key set held in full by at least ``min_support`` of the properties."""
-    sets = property_key_sets(DataFolder(spark, data_dir).amenities())
-    model = FPGrowth(itemsCol="keys", minSupport=min_support, minConfidence=1.0).fit(sets)
+    sets = written(property_key_sets(DataFolder(spark, data_dir).amenities()), "property-sets")
     n = sets.count()
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.size("items").alias("size"),
+    return frequent_sets(sets, "keys", max(1, math.ceil(min_support * n))).select(
+        "items", F.size("items").alias("size"),
         F.col("freq").alias("properties"), (F.col("freq") / F.lit(n)).alias("support"))
 
 
