@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -69,3 +70,10 @@ def test_join_form_agrees_with_inlined_form_after_a_shuffle(spark, small_dir):
     forms = [categorize_keys(keys, column, "c", last, max_entries=n) for n in (50_000, 1)]
     rows = [sorted(f.select(F.to_json(F.struct("*"))).collect()) for f in forms]
     assert rows[0] and rows[0] == rows[1]
+
+
+@pytest.mark.parametrize("name", ["categorize_exact_token_regroup"])
+def test_tokens_are_looked_up_in_place(spark, small_dir, name):
+    """A row for each token, sent along with its record, would take many times the feed"s size."""
+    plan = getattr(categorize, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
