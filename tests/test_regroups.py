@@ -72,7 +72,7 @@ def test_join_form_agrees_with_inlined_form_after_a_shuffle(spark, small_dir):
     assert rows[0] and rows[0] == rows[1]
 
 
-@pytest.mark.parametrize("name", ["categorize_exact_token_regroup", "categorize_tokens_flattened", "categorize_light_key_pairs"])
+@pytest.mark.parametrize("name", ["categorize_exact_token_regroup", "categorize_tokens_flattened", "categorize_light_key_pairs", "categorize_nested_regroup"])
 def test_tokens_are_looked_up_in_place(spark, small_dir, name):
     """A row for each token, sent along with its record, would take many times the feed"s size."""
     plan = getattr(categorize, name)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
