@@ -150,7 +150,10 @@ class PieceEncoder:
                 new, length, bounds = self._replaced(raw, at)
             if after_space:
                 stripped = new.lstrip(b" ")
-                bounds, new = bounds[len(new) - len(stripped):], stripped
+                dropped = len(new) - len(stripped)
+                if dropped and len(form) > 1:  # the last space of a run stands for all of it
+                    source[-1][-1] = bounds[dropped - 1]
+                bounds, new = bounds[dropped:], stripped
             if new:
                 after_space = self.single_spaces and new.endswith(b" ")
                 if new == _SIGN_BYTES:  # the model can't tell this sign from a space
