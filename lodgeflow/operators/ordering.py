@@ -26,17 +26,18 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], carry: li
     same key in ``order`` (the next row when ``reverse``).  ``bucket`` must be
     non-decreasing along ``order``."""
     sort = [o.desc() if reverse else o.asc() for o in order]
-    b = df.withColumn("_lf_b", bucket)
+    # Rows are dealt once; the windows and the edges below both start from there.
+    dealt = df.withColumn("_lf_b", bucket).repartition(*keys, "_lf_b")
     inside = Window.partitionBy(*keys, "_lf_b").orderBy(*sort)
-    b = b.withColumn("_lf_rn", F.row_number().over(inside))
+    b = dealt.withColumn("_lf_rn", F.row_number().over(inside))
     for c in carry:
         b = b.withColumn(f"_lf_in_{c}", F.lag(c).over(inside))
     # Edge row of every bucket (last in the chosen direction), then the edge of the
     # previous bucket per key: one row per (key, bucket), small next to the data.
     rank = F.struct(*order)
     pick = F.min_by if reverse else F.max_by
-    edges = df.select(*keys, bucket.alias("_lf_b"), rank.alias("_lf_rank"),
-                      F.struct(*carry).alias("_lf_vals"))
+    edges = dealt.select(*keys, "_lf_b", rank.alias("_lf_rank"),
+                         F.struct(*carry).alias("_lf_vals"))
     edges = edges.groupBy(*keys, "_lf_b").agg(pick("_lf_vals", "_lf_rank").alias("_lf_edge"))
     across = Window.partitionBy(*keys).orderBy(F.col("_lf_b").desc() if reverse else "_lf_b")
     edges = edges.select(*keys, "_lf_b", F.lag("_lf_edge").over(across).alias("_lf_before"))

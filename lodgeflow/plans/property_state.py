@@ -146,10 +146,9 @@ def property_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = (feed.select(property_key(F.col("propertyId.expedia")).alias("property_key"),
                         "received_at", "source_file", keys.alias("keys"))
             .where(F.col("property_key").isNotNull())
-            .withColumn("keys_text", F.array_join("keys", ","))
             .distinct())
     prev = with_previous(recs, ["property_key"],
-                         [F.col("received_at"), F.col("source_file"), F.col("keys_text")],
+                         [F.col("received_at"), F.col("source_file"), F.array_join("keys", ",")],
                          ["keys"], day_bucket(F.col("received_at")))
     changed = prev.where(F.col("prev_keys").isNotNull()
                          & (F.col("prev_keys") != F.col("keys")))

@@ -5,13 +5,20 @@ import datetime
 from pyspark.sql.types import StructType
 
 from lodgeflow import schemas
-from lodgeflow.plans import category_summary
+from lodgeflow.plans import category_summary, property_state
 
 
 def plan_lines(df) -> list[str]:
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_change_log_shuffles_the_keys_of_a_record_once(spark, small_dir):
+    lines = plan_lines(property_state.property_change_log(spark, small_dir))
+    sent = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert sent
+    assert not [line for line in sent if "keys_text" in line or "array_join" in line or "partial_max_by" in line]
+
+
 def test_vocabulary_shuffles_a_name_once_for_all_sources(spark):
     def row(expedia, prop, room):
         groups = {field: dict.fromkeys(schemas.AMENITY_FEED_SCHEMA[field].dataType.fieldNames(), [])
