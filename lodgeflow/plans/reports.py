@@ -136,9 +136,10 @@ def amenity_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and properties per snake key, with its last-wins category or none."""
     d = DataFolder(spark, data_dir)
     feed = d.amenities()
-    per_key = (feed.select(trim_ws(F.col("propertyId.expedia")).alias("pid"),
-                           F.explode(_row_keys(feed)).alias("amenity_key"))
-               .groupBy("amenity_key")
+    rows = feed.select(trim_ws(F.col("propertyId.expedia")).alias("pid"), _row_keys(feed).alias("keys"))
+    # An inner explode would have the keys built twice, once to find rows without any.
+    per_key = (rows.select("pid", F.explode_outer("keys").alias("amenity_key"))
+               .where(F.col("amenity_key").isNotNull()).groupBy("amenity_key")
                .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("pid").alias("properties")))
     last = broadcast_if_small(mapping_last(d.mapping()))
     out = per_key.join(last, per_key["amenity_key"] == last["amenity"], "left")

@@ -2,10 +2,12 @@
 
 import datetime
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeflow import schemas
-from lodgeflow.plans import category_summary, property_state
+from lodgeflow.functions import text
+from lodgeflow.plans import category_summary, property_state, reports
 
 
 def plan_lines(df) -> list[str]:
@@ -38,3 +40,16 @@ def test_vocabulary_shuffles_a_name_once_for_all_sources(spark):
     assert {tuple(r) for r in out.collect()} == {
         ("property", "pool", 2, 1), ("property", "wifi", 1, 1), ("room", "wifi", 1, 1), ("room", None, 2, 1),
         ("room", "pool", 1, 0), ("both", "pool", 3, 1), ("both", "wifi", 1, 1), ("both", None, 2, 1)}
+
+
+def test_key_frequency_trims_an_id_once_a_row(spark, small_dir):
+    lines = plan_lines(reports.amenity_key_frequency(spark, small_dir))
+    generate = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert not [line for line in lines[:generate] if "regexp_replace" in line]
+
+
+def test_snake_keys_agree_with_the_key_of_one_name(spark):
+    names = [" Coffee/tea - maker ", "a__b", "a_ _b", "__", "-x/", "Spa (on request) / pool", "(only)", "", "a (b) (c)-_d", "É  È", None]
+    rows = spark.createDataFrame([(n,) for n in names], "name string").select(
+        text.snake_key("name").alias("one"), text.snake_keys(F.array("name"))[0].alias("each"))
+    assert [r["each"] for r in rows.collect()] == [r["one"] for r in rows.collect()]
