@@ -354,7 +354,8 @@ def property_id_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file of the three feeds: rows, exact repeats, unusable rows and
-    arrival span.  Rows are first counted per distinct content, then per file."""
+    arrival span.  Rows are first counted per distinct content, then per file.  A digest
+    stands for the content, so no task has to hold whole rows."""
     d = DataFolder(spark, data_dir)
     amen = d.amenities()
     amen_bad = ~F.coalesce(trim_ws(F.col("propertyId.expedia")).rlike(DIGITS), F.lit(False))
@@ -364,8 +365,10 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     unit_bad = ~is_well_formed(parse_unit(F.col("unit_xml")))
 
     def audit(df: DataFrame, feed: str, bad: Column) -> DataFrame:
-        distinct = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-                    .withColumn("_bad", bad))
+        content = F.to_json(F.struct(*[c for c in df.columns if c not in ("source_file", "received_at")]),
+                            {"ignoreNullFields": "false"})
+        distinct = (df.select("source_file", "received_at", F.sha2(content, 256).alias("_content"), bad.alias("_bad"))
+                    .groupBy("source_file", "received_at", "_content", "_bad").agg(F.count(F.lit(1)).alias("_n")))
         return (distinct.groupBy("source_file")
                 .agg(F.sum("_n").alias("rows"),
                      (F.sum("_n") - F.count(F.lit(1))).alias("repeated_rows"),

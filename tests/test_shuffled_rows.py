@@ -53,3 +53,10 @@ def test_snake_keys_agree_with_the_key_of_one_name(spark):
     rows = spark.createDataFrame([(n,) for n in names], "name string").select(
         text.snake_key("name").alias("one"), text.snake_keys(F.array("name"))[0].alias("each"))
     assert [r["each"] for r in rows.collect()] == [r["one"] for r in rows.collect()]
+
+
+def test_file_audit_groups_rows_by_a_digest_of_their_content(spark, small_dir):
+    lines = plan_lines(reports.feed_file_audit(spark, small_dir))
+    sent = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert sent
+    assert not [line for line in sent if "propertyAmenities" in line or "unit_xml" in line or "line#" in line]
