@@ -2,12 +2,14 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeflow import schemas
 from lodgeflow.functions import text
 from lodgeflow.plans import category_summary, property_state, reports
+from lodgeflow.tables import catalog
 
 
 def plan_lines(df) -> list[str]:
@@ -60,3 +62,22 @@ def test_file_audit_groups_rows_by_a_digest_of_their_content(spark, small_dir):
     sent = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
     assert sent
     assert not [line for line in sent if "propertyAmenities" in line or "unit_xml" in line or "line#" in line]
+
+
+@pytest.mark.parametrize("together, several", [(1_000, True), (100_000, False)])
+def test_many_rows_of_one_partition_value_are_written_by_several_tasks(spark, monkeypatch, tmp_path, together, several):
+    monkeypatch.setattr(catalog, "ROWS_TOGETHER", together)
+    table = f"test_rows_together_{together}"
+    rows = spark.range(0, 10_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("name"), F.lit("FR").alias("country_code"))
+    catalog.recreate_table(spark, table, "name string, country_code string", str(tmp_path / "rows"), ["country_code"])
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    before = [spark.conf.get(size) for size in sizes]
+    try:
+        for size in sizes:
+            spark.conf.set(size, "16KB")
+        catalog.append_table(spark, rows, table, ["country_code"])
+    finally:
+        for size, value in zip(sizes, before):
+            spark.conf.set(size, value)
+    assert (len(list((tmp_path / "rows").glob("country_code=FR/*.parquet"))) > 1) == several
+    assert catalog.read_table(spark, table).distinct().count() == 10_000
