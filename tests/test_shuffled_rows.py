@@ -1,6 +1,8 @@
 """What reports send through a shuffle or repeat for each amenity of a row."""
 
 import datetime
+import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,27 @@ def test_vocabulary_shuffles_a_name_once_for_all_sources(spark):
         ("room", "pool", 1, 0), ("both", "pool", 3, 1), ("both", "wifi", 1, 1), ("both", None, 2, 1)}
 
 
+@pytest.mark.parametrize("numbered", [0, 70, 4096])
+def test_vocabulary_keeps_common_names_of_an_id_together(spark, monkeypatch, numbered):
+    monkeypatch.setattr(category_summary, "NUMBERED_NAMES", numbered)
+    draw = random.Random(3)
+    some = [*(f"Name {i}" for i in range(150)), "name 1", "", None]
+    rows = [((draw.choice([None, "", "1", " 1", "2", "3"]),),
+             *(draw.choice([None, (None,), (draw.choices(some, k=draw.randrange(40)),)]) for _ in range(2))) for _ in range(90)]
+    held, ids = defaultdict(int), defaultdict(set)
+    for (pid,), *structs in rows:
+        prop, room = ({x.lower() if x else None for x in (s[0] if s[0] is not None else [None])} if s else set() for s in structs)
+        for source, names in [("property", prop), ("room", room), ("both", prop | room)]:
+            for name in names:
+                held[source, name] += 1
+                ids[source, name] |= {pid} - {None}
+    feed = spark.createDataFrame(rows, "propertyId struct<expedia:string>, propertyAmenities struct<a:array<string>>, "
+                                       "roomAmenities struct<a:array<string>>")
+    out = category_summary.amenity_vocabulary_of(feed)
+    assert not [line for line in plan_lines(out) if "hashpartitioning(amenity" in line and "pid" in line]
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(str((*k, n, len(ids[k]))) for k, n in held.items())
+
+
 def test_key_frequency_trims_an_id_once_a_row(spark, small_dir):
     lines = plan_lines(reports.amenity_key_frequency(spark, small_dir))
     generate = next(i for i, line in enumerate(lines) if "Generate" in line)
