@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lodgeflow import schemas
 from lodgeflow.functions import text
+from lodgeflow.operators.sets import property_key_sets
 from lodgeflow.plans import category_summary, property_state, reports
 from lodgeflow.tables import catalog
 
@@ -67,6 +68,18 @@ def test_vocabulary_keeps_common_names_of_an_id_together(spark, monkeypatch, num
     assert sorted(map(str, map(tuple, out.collect()))) == sorted(str((*k, n, len(ids[k]))) for k, n in held.items())
 
 
+def test_key_sets_shuffle_the_keys_of_a_property_once(spark):
+    rows = [("1", ["Pool", "pool ", "Free WiFi"], None), (" 01", ["free-wifi"], ["TV", None]), ("1", ["Pool"], ["TV"]),
+            ("2", [None, "", "(only)"], None), ("3", None, None), (None, ["Spa"], None), ("x4", ["Spa"], ["Bar"]), ("5", ["Spa"], [])]
+    feed = spark.createDataFrame([((pid,), (prop,), (room,)) for pid, prop, room in rows],
+                                 "propertyId struct<expedia:string>, propertyAmenities struct<a:array<string>>, "
+                                 "roomAmenities struct<a:array<string>>")
+    sets = property_key_sets(feed)
+    assert len([line for line in plan_lines(sets) if "Exchange" in line]) == 1
+    assert {r["property_key"]: r["keys"] for r in sets.collect()} == {1: ["free_wifi", "pool", "tv"], 2: [], 3: [], 5: ["spa"]}
+    assert {r["property_key"]: r["keys"] for r in property_key_sets(feed, drop_empty=False).collect()}[2] == [""]
+
+
 def test_key_frequency_trims_an_id_once_a_row(spark, small_dir):
     lines = plan_lines(reports.amenity_key_frequency(spark, small_dir))
     generate = next(i for i, line in enumerate(lines) if "Generate" in line)
