@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lodgeflow import schemas
 from lodgeflow.functions import text
 from lodgeflow.operators.sets import property_key_sets
-from lodgeflow.plans import category_summary, property_state, reports
+from lodgeflow.plans import category_summary, property_state, reports, similarity
 from lodgeflow.tables import catalog
 
 
@@ -80,6 +80,11 @@ def test_key_sets_shuffle_the_keys_of_a_property_once(spark):
     assert {r["property_key"]: r["keys"] for r in property_key_sets(feed, drop_empty=False).collect()}[2] == [""]
 
 
+def test_cooccurrence_collects_key_sets_once_for_pairs_and_single_keys(spark, small_dir):
+    lines = plan_lines(similarity.amenity_cooccurrence(spark, small_dir))
+    assert not [line for line in lines if "collect_set" in line or "collect_list" in line]
+
+
 def test_key_frequency_trims_an_id_once_a_row(spark, small_dir):
     lines = plan_lines(reports.amenity_key_frequency(spark, small_dir))
     generate = next(i for i, line in enumerate(lines) if "Generate" in line)
